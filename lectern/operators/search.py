@@ -93,7 +93,8 @@ def _best_per_group(group: np.ndarray, key: np.ndarray, ids: np.ndarray, k: int)
     """Indices of the k best rows per group by (key desc, id asc)."""
     if len(group) == 0:
         return np.zeros(0, dtype=np.int64)
-    order = np.lexsort((ids, -key, group))
+    _, id_rank = np.unique(ids, return_inverse=True)
+    order = np.lexsort((id_rank, -key, group))
     g = group[order]
     starts = np.r_[0, np.flatnonzero(g[1:] != g[:-1]) + 1]
     sizes = np.diff(np.r_[starts, len(g)])
@@ -126,14 +127,14 @@ def topk_kernel(block, k: int, dim: int, id_col: str, vec_col: str):
         q_norm = np.sqrt(np.cumsum(q * q, axis=1)[:, -1])
         q_unit = q / q_norm[:, None]
         st_q = np.zeros(0, np.int64)
-        st_pid = np.zeros(0, dtype="U1")
+        st_pid = np.zeros(0, dtype=object)
         st_score = np.zeros(0, np.float64)
         st_key = np.zeros(0, np.float64)
         rows_per_slice = max(1, SCORE_CELLS // max(nq, 1))
         for batch in batches:
             if batch.num_rows == 0 or nq == 0:
                 continue
-            ids_all = batch.column(id_col).to_numpy(zero_copy_only=False).astype(str)
+            ids_all = np.asarray(batch.column(id_col).to_pylist(), dtype=object)
             p_all = _list_matrix(batch.column(vec_col), dim)
             for s in range(0, batch.num_rows, rows_per_slice):
                 p = p_all[s : s + rows_per_slice]
