@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from lectern.functions.text import strip_ws
 from lectern.functions.vectors import has_bad_value, is_zero_vector, norm
+from lectern.session import path_exists as _exists
 from lectern.sources.schemas import CONTENT_FIELDS
 
 CHUNK_CONTENT = [*CONTENT_FIELDS, "embedding"]
@@ -124,12 +125,6 @@ def manifest_row(spark: SparkSession, name: str, dim: int, shards: int, encoder:
     return spark.createDataFrame([(name, dim, metric, shards, encoder, now)], schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def create_collection(
     spark: SparkSession, path: str, name: str, dim: int, encoder: str, shards: int = 2, metric: str = "cosine"
 ) -> bool:
