@@ -61,20 +61,20 @@ def split_sentences(cleaned, longer_than: int = 20) -> Column:
     return F.filter(F.split(_col(cleaned), SENTENCE_BREAK), lambda s: F.length(s) > longer_than)
 
 
-def chunk_texts(sentences, size: int = 2, min_sentences: int = 2) -> Column:
-    """Non-overlapping groups of `size` sentences joined by one space.
+def chunk_texts(sentences, min_sentences: int = 2) -> Column:
+    """Non-overlapping pairs of sentences joined by one space; an odd last one stands alone.
 
     A text with fewer than `min_sentences` kept sentences gives an empty
-    array. The guard sits inside the expression, so the sentence array is
-    computed once and no empty sequence is ever built.
+    array. The sentence array is only ever the source of `filter`, never
+    referenced inside a lambda body, so Spark evaluates it per row, not
+    once per element. Pass a column that is already materialized (see
+    `operators.papers.chunk_documents`).
     """
     s = _col(sentences)
-    n = F.size(s)
-    groups = F.transform(
-        F.sequence(F.lit(0), n - 1, F.lit(size)),
-        lambda i: F.array_join(F.slice(s, i + 1, size), " "),
-    )
-    return F.when(n >= min_sentences, groups).otherwise(F.array().cast("array<string>"))
+    evens = F.filter(s, lambda x, i: i % 2 == 0)
+    odds = F.filter(s, lambda x, i: i % 2 == 1)
+    pairs = F.zip_with(evens, odds, lambda a, b: F.when(b.isNull(), a).otherwise(F.concat(a, F.lit(" "), b)))
+    return F.when(F.size(s) >= min_sentences, pairs).otherwise(F.array().cast("array<string>"))
 
 
 def year_of(c) -> Column:

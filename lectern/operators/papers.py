@@ -30,37 +30,45 @@ def normalize_papers(papers: DataFrame) -> DataFrame:
     )
 
 
+def _materialized(expr, name: str):
+    """A one-row generator that computes `expr` once and exposes it as column `name`.
+
+    Catalyst does not inline expressions through a Generate, so later
+    projections that use the column several times read it instead of
+    re-running the regex pipeline; the outer form adds no inferred filter.
+    """
+    return F.explode_outer(F.array(expr)).alias(name)
+
+
 def paper_sentences(papers: DataFrame, longer_than: int = 20) -> DataFrame:
     """One row per kept sentence of every cleaned abstract, numbered from 0."""
     s = papers.select(F.col("id"), split_sentences(clean_text("abstract"), longer_than).alias("_s"))
-    return s.select("id", F.posexplode("_s").alias("sentence_idx", "sentence")).select(
-        "id", F.col("sentence_idx").cast("int"), "sentence"
-    )
+    exploded = s.select("id", F.posexplode_outer("_s").alias("sentence_idx", "sentence"))
+    return exploded.filter(F.col("sentence").isNotNull()).select("id", F.col("sentence_idx").cast("int"), "sentence")
 
 
 def chunk_documents(
-    papers: DataFrame, size: int = 2, min_sentences: int = 2, longer_than: int = 20, keep: tuple[str, ...] = ()
+    papers: DataFrame, min_sentences: int = 2, longer_than: int = 20, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Cut each paper's cleaned abstract into chunks of `size` sentences.
+    """Cut each paper's cleaned abstract into chunks of two sentences.
 
     Sentences are the pieces of more than `longer_than` code points; a
     paper with fewer than `min_sentences` of them gives no chunk. Chunks
     carry the cleaned title and authors, the year and `chunk_idx` from 0.
-    Narrow and shuffle-free: one generator over each partition. Columns in
+    Narrow and shuffle-free: generators over each partition. Columns in
     `keep` are carried through unchanged.
     """
-    prepared = papers.select(
+    meta = [
         *[F.col(c) for c in keep],
         F.col("id"),
         clean_text("title").alias("title"),
         clean_text("authors").alias("authors"),
         year_of("update_date").alias("year"),
-        chunk_texts(split_sentences(clean_text("abstract"), longer_than), size, min_sentences).alias("_chunks"),
-    )
-    out = prepared.select(
-        *keep, "id", "title", "authors", "year", F.posexplode("_chunks").alias("chunk_idx", "chunk")
-    )
-    return out.select(*keep, "id", "title", "authors", "year", "chunk", F.col("chunk_idx").cast("int"))
+    ]
+    sentences = papers.select(*meta, _materialized(split_sentences(clean_text("abstract"), longer_than), "_s"))
+    cols = [*keep, "id", "title", "authors", "year"]
+    exploded = sentences.select(*cols, F.posexplode_outer(chunk_texts("_s", min_sentences)).alias("chunk_idx", "chunk"))
+    return exploded.filter(F.col("chunk").isNotNull()).select(*cols, "chunk", F.col("chunk_idx").cast("int"))
 
 
 def latest_papers(papers: DataFrame) -> DataFrame:
