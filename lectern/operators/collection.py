@@ -147,13 +147,17 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/points")
 
 
-def new_points(candidates: DataFrame, existing: DataFrame) -> DataFrame:
+def new_points(candidates: DataFrame, existing: DataFrame, by_id: bool = False) -> DataFrame:
     """Candidate points whose content (collection, payload, vector) is not stored yet.
 
     Repeated candidate contents keep one row. Struct and array equality in
     Spark treat nested nulls as equal, and the top-level comparison is
-    null-safe, so a null title matches a null title.
+    null-safe, so a null title matches a null title. With `by_id`, point ids
+    are content-derived, and comparing the ids alone is the same test on a
+    much narrower key.
     """
+    if by_id:
+        return candidates.dropDuplicates(["point_id"]).join(existing.select("point_id"), "point_id", "left_anti")
     cand = candidates.dropDuplicates(["collection", "payload", "vector"])
     old = existing.select(F.col("collection").alias("_c"), F.col("payload").alias("_p"), F.col("vector").alias("_v"))
     cond = [
@@ -164,15 +168,18 @@ def new_points(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     return cand.join(old, cond, "left_anti")
 
 
-def add_points(spark: SparkSession, path: str, candidates: DataFrame) -> int:
+def add_points(spark: SparkSession, path: str, candidates: DataFrame, by_id: bool = False) -> int:
     """Append the candidates whose content the collection lacks; returns how many.
 
+    `by_id` compares content-derived point ids instead of whole contents.
     Plain Parquet has no transactions: run one writer per collection at a time.
     """
     manifest = read_collection_manifest(spark, path)
     shards = manifest["shards"]
     if _exists(spark, f"{path}/points"):
-        fresh = new_points(candidates, read_points(spark, path).drop("shard"))
+        fresh = new_points(candidates, read_points(spark, path).drop("shard"), by_id)
+    elif by_id:
+        fresh = candidates.dropDuplicates(["point_id"])
     else:
         fresh = candidates.dropDuplicates(["collection", "payload", "vector"])
     fresh = fresh.withColumn("shard", F.pmod(F.xxhash64("point_id"), F.lit(shards)).cast("int"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.prompts import JUDGE_ANSWER, JUDGE_CONTEXT, JUDGE_FORMAT, JUDGE_INTRO
+from lectern.functions.text import LINE_BREAK, WS
 from lectern.operators import calls as ops
 from lectern.operators import context as ctx
 from lectern.operators import scoring
@@ -83,6 +84,8 @@ def judge_prompts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
+SCORE_RE = r"^- ([\p{L}\p{N}_]+): ([0-9])/5"
+
 _DISTINCT = "(SELECT DISTINCT * FROM model_calls)"
 
 LATEST_REPLIES_SQL = f"""
@@ -169,3 +172,22 @@ SELECT w.question_id, w.arm,
 FROM w LEFT JOIN questions q USING (question_id) LEFT JOIN c USING (question_id)
 WHERE w.stage = 'answer'
 """
+
+LOG_SCORES_SQL = f"""
+WITH w AS ({LATEST_REPLIES_SQL.strip()}),
+l AS (
+  SELECT question_id, arm, string_split_regex(reply, '{LINE_BREAK}') AS lines FROM w WHERE stage = 'judge'
+),
+e AS (
+  SELECT question_id, arm, i - 1 AS line_idx, regexp_replace(lines[i], '^{WS}+|{WS}+$', '', 'g') AS line
+  FROM (SELECT *, unnest(range(1, len(lines) + 1)) AS i FROM l)
+),
+m AS (
+  SELECT question_id, arm, regexp_extract(line, '{SCORE_RE}', 1) AS metric,
+         arg_max(CAST(regexp_extract(line, '{SCORE_RE}', 2) AS INTEGER), line_idx) AS score, min(line_idx) AS first_idx
+  FROM e WHERE regexp_matches(line, '{SCORE_RE}') GROUP BY ALL
+)
+SELECT question_id, arm, metric, score,
+       CAST(row_number() OVER (PARTITION BY question_id, arm ORDER BY first_idx) AS INTEGER) AS metric_order
+FROM m
+"""

@@ -247,3 +247,21 @@ r AS (
 )
 SELECT question_id, reason FROM r WHERE reason IS NOT NULL
 """
+
+SEARCH_VECTOR_SQL = f"""
+WITH h AS ({RETRIEVE_HITS_SQL.strip()})
+SELECT rank, point_id, score, id, title, authors, year, chunk FROM h
+WHERE question_id = (SELECT min(question_id) FROM h)
+"""
+
+RAG_PROMPTS_SQL = f"""
+WITH c AS ({RETRIEVE_CONTEXTS_SQL.strip()})
+SELECT c.question_id, 'no_context' AS arm, coalesce(q.question, '') AS prompt
+FROM c JOIN questions q USING (question_id)
+UNION ALL
+SELECT c.question_id, 'with_context',
+  'You answer questions about scientific papers. Use only the context below; if it lacks the answer, say that the '
+  || 'information is missing. Do not invent facts.' || chr(10) || chr(10) || 'Context:' || chr(10) || c.context
+  || chr(10) || chr(10) || 'Question:' || chr(10) || coalesce(q.question, '') || chr(10) || chr(10) || 'Answer:'
+FROM c JOIN questions q USING (question_id)
+"""

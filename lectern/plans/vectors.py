@@ -183,7 +183,7 @@ def embed_questions(spark: SparkSession, root: str) -> DataFrame:
 def hashed_points(chunks: DataFrame, collection: str = HASHED_COLLECTION) -> DataFrame:
     """One hashing-encoder point per distinct chunk payload, with a content id."""
     embedded = chunks.withColumn("embedding", hashed_embedding(F.col("chunk"), DIM))
-    return coll.to_points(embedded, collection, fields=PAYLOAD_WITH_POSITION).dropDuplicates(["point_id"])
+    return coll.to_points(embedded, collection, fields=PAYLOAD_WITH_POSITION)
 
 
 def ingest_papers(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +199,7 @@ def ingest_papers(spark: SparkSession, root: str) -> DataFrame:
     papers = read_table(spark, root, "papers")
     kept = paper_ops.filter_category(papers).observe(seen_papers, F.count(F.lit(1)).alias("papers_kept"))
     chunks = paper_ops.chunk_documents(kept).observe(seen_chunks, F.count(F.lit(1)).alias("chunks"))
-    added = coll.add_points(spark, path, hashed_points(chunks))
+    added = coll.add_points(spark, path, hashed_points(chunks), by_id=True)
     log.info(
         "papers kept: %d, chunks: %d, points added: %d", seen_papers.get["papers_kept"], seen_chunks.get["chunks"], added
     )
@@ -225,7 +225,7 @@ def hashed_retrieval(spark: SparkSession, root: str) -> DataFrame:
     chunk) in binary order, through a composite string key.
     """
     chunks = paper_ops.chunk_documents(paper_ops.filter_category(read_table(spark, root, "papers")))
-    points = hashed_points(chunks).filter(sq_norm("vector") > 0).withColumn("key", _tie_key())
+    points = hashed_points(chunks).dropDuplicates(["point_id"]).filter(sq_norm("vector") > 0).withColumn("key", _tie_key())
     q = read_table(spark, root, "questions").filter(has_text("question"))
     q = q.select("question_id", hashed_embedding(F.col("question"), DIM).alias("embedding"))
     q = q.filter(sq_norm("embedding") > 0)
@@ -317,3 +317,88 @@ DUPLICATE_CHUNKS_SQL = """
 SELECT chunk, count(DISTINCT id) AS papers, count(*) AS rows
 FROM chunk_vectors GROUP BY chunk HAVING count(DISTINCT id) >= 2
 """
+
+
+def _hash_vector_sql(text: str) -> str:
+    """DuckDB expression of the hashing encoder's 384 counts for a text expression."""
+    buckets = (
+        f"list_transform(regexp_extract_all(lower(coalesce({text}, '')), '[\\p{{L}}\\p{{N}}]+'), "
+        "lambda tok: CAST(CAST('0x' || left(md5(tok), 8) AS UBIGINT) % 384 AS INTEGER))"
+    )
+    return f"list_transform(range(384), lambda i: CAST(len(list_filter({buckets}, lambda x: x = i)) AS FLOAT))"
+
+
+EMBED_QUESTIONS_HASHED_SQL = f"SELECT question_id, {_hash_vector_sql('question')} AS embedding FROM questions"
+
+EMBED_CHUNKS_HASHED_SQL = f"""
+WITH t AS (
+  SELECT id, title, authors, year, regexp_replace(chunk, '^{WS}+|{WS}+$', '', 'g') AS chunk FROM chunk_vectors
+)
+SELECT coalesce(id, '') AS id, coalesce(title, '') AS title, coalesce(authors, '') AS authors,
+       coalesce(year, '') AS year, chunk, {_hash_vector_sql('chunk')} AS embedding
+FROM t WHERE chunk IS NOT NULL AND chunk <> ''
+"""
+
+
+def _hashed_retrieval_sql() -> str:
+    from lectern.plans.papers import CHUNK_PAPERS_SQL
+
+    dot = "list_reduce(list_transform(list_zip(q.v, c.v), lambda x: x[1]::DOUBLE * x[2]::DOUBLE), lambda s, x: s + x, 0::DOUBLE)"
+    sq = "list_reduce(list_transform({v}, lambda x: x::DOUBLE * x::DOUBLE), lambda s, x: s + x, 0::DOUBLE)"
+    return f"""
+WITH ch AS (SELECT DISTINCT * FROM ({CHUNK_PAPERS_SQL.strip()})),
+c AS (SELECT *, {_hash_vector_sql('chunk')} AS v FROM ch),
+c2 AS (SELECT *, {sq.format(v='v')} AS n FROM c),
+q AS (
+  SELECT question_id, {_hash_vector_sql('question')} AS v FROM questions
+  WHERE regexp_matches(question, '[^{WS[1:-1]}]')
+),
+q2 AS (SELECT *, {sq.format(v='v')} AS n FROM q),
+s AS (
+  SELECT q.question_id, c.id, c.chunk_idx, c.year, c.title, c.authors, c.chunk,
+         {dot} / (sqrt(q.n) * sqrt(c.n)) AS score
+  FROM q2 q, c2 c WHERE q.n > 0 AND c.n > 0
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY question_id
+         ORDER BY round(score, 6) DESC, id, chunk_idx, year, title, authors, chunk) AS INTEGER) AS rank
+  FROM s
+)
+SELECT question_id, rank, id, chunk_idx, year, title, authors, chunk, score FROM r WHERE rank <= 7
+"""
+
+
+HASHED_RETRIEVAL_SQL = _hashed_retrieval_sql()
+
+
+def _stage_counts_sql() -> str:
+    from lectern.plans.papers import CHUNK_PAPERS_SQL
+
+    valid = VALIDATE_CHUNK_VECTORS_SQL.strip()
+    return f"""
+WITH v AS (SELECT * FROM ({valid})),
+cv AS (SELECT *, row_number() OVER () AS rid FROM chunk_vectors),
+bad AS (
+  SELECT DISTINCT rid FROM cv JOIN (SELECT DISTINCT id, chunk FROM v) b
+  ON cv.id IS NOT DISTINCT FROM b.id AND cv.chunk IS NOT DISTINCT FROM b.chunk
+),
+ok AS (SELECT * FROM cv WHERE rid NOT IN (SELECT rid FROM bad)),
+new AS (
+  SELECT DISTINCT id, title, authors, year, chunk, embedding FROM ok o
+  WHERE NOT EXISTS (
+    SELECT 1 FROM points p WHERE p.collection = 'sci_papers'
+      AND p.payload.id IS NOT DISTINCT FROM o.id AND p.payload.title IS NOT DISTINCT FROM o.title
+      AND p.payload.authors IS NOT DISTINCT FROM o.authors AND p.payload.year IS NOT DISTINCT FROM o.year
+      AND p.payload.chunk IS NOT DISTINCT FROM o.chunk AND p.vector IS NOT DISTINCT FROM o.embedding
+  )
+)
+SELECT 'papers_read' AS stage, count(*) AS rows FROM papers
+UNION ALL SELECT 'papers_kept', count(*) FROM papers WHERE contains(categories, 'cs.AI')
+UNION ALL SELECT 'chunks', count(*) FROM ({CHUNK_PAPERS_SQL.strip()})
+UNION ALL SELECT 'vectors_read', count(*) FROM chunk_vectors
+UNION ALL SELECT 'vectors_valid', count(*) FROM ok
+UNION ALL SELECT 'points_added', count(*) FROM new
+"""
+
+
+STAGE_COUNTS_SQL = _stage_counts_sql()
