@@ -159,7 +159,12 @@ def new_points(candidates: DataFrame, existing: DataFrame, by_id: bool = False)
     if by_id:
         return candidates.dropDuplicates(["point_id"]).join(existing.select("point_id"), "point_id", "left_anti")
     cand = candidates.dropDuplicates(["collection", "payload", "vector"])
-    old = existing.select(F.col("collection").alias("_c"), F.col("payload").alias("_p"), F.col("vector").alias("_v"))
+    # Both sides hold each content once, so many stored copies of one content
+    # cannot pile into a single join partition.
+    old = (
+        existing.select(F.col("collection").alias("_c"), F.col("payload").alias("_p"), F.col("vector").alias("_v"))
+        .dropDuplicates()
+    )
     cond = [
         cand["collection"].eqNullSafe(old["_c"]),
         cand["payload"].eqNullSafe(old["_p"]),

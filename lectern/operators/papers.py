@@ -119,11 +119,16 @@ def papers_per_year(latest: DataFrame, category: str = "cs.AI") -> DataFrame:
 
 
 def top_submitters(latest: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` submitters with the most distinct current papers."""
+    """The `n` submitters with the most current papers.
+
+    `latest` holds one record per id, so a row count is the distinct-paper
+    count, and a plain partial count keeps a bulk uploader holding a tenth
+    of the rows as cheap as any other submitter.
+    """
     counts = (
         latest.filter(F.col("submitter").isNotNull())
         .groupBy("submitter")
-        .agg(F.countDistinct("id").alias("papers"))
+        .agg(F.count(F.lit(1)).alias("papers"))
     )
     top = counts.orderBy(F.desc("papers"), F.asc("submitter")).limit(n)
     w = F.row_number().over(_global_order())

@@ -91,3 +91,64 @@ def test_ann_recall_floor(spark, data_root):
     assert row["recall_at_7"] >= 0.9 or row["questions"] == 0
     exact = retrieval.knn_join(spark, root).select("question_id").distinct().count()
     assert row["questions"] == exact
+
+
+def _rank_ok(values, q, v, tol=0.01):
+    """v occurs, and some rank of v divided by the count lies within tol of q."""
+    s = sorted(values)
+    n = len(s)
+    ranks = [i + 1 for i, x in enumerate(s) if x == v]
+    return bool(ranks) and any(abs(r / n - q) <= tol + 1.0 / n for r in (ranks[0], ranks[-1]))
+
+
+def test_chunk_length_quantiles_within_tolerance(spark, data_root):
+    root = _folder(data_root, "sf0.01")
+    row = papers.chunk_length_quantiles(spark, root).first()
+    lengths = [len(r["chunk"]) for r in papers.cs_ai_chunks(spark, root).select("chunk").collect()]
+    assert row["chunks"] == len(lengths) and row["max_chars"] == max(lengths)
+    for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.99, "p99")]:
+        assert _rank_ok(lengths, q, row[name]), name
+
+
+def test_call_latency_quantiles_within_tolerance(spark, data_root):
+    import pyarrow.parquet as pq
+
+    root = _folder(data_root, "sf0.01")
+    seen, lat = set(), {}
+    for r in pq.read_table(f"{root}/model_calls.parquet").to_pylist():
+        if r["call_id"] in seen or r["finished_at"] is None:
+            continue
+        seen.add(r["call_id"])
+        lat.setdefault((r["model"], r["stage"]), []).append((r["finished_at"] - r["started_at"]).total_seconds() * 1000)
+    for row in calls.call_latency_quantiles(spark, root).collect():
+        values = lat[(row["model"], row["stage"])]
+        assert row["calls"] == len(values)
+        for q, name in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
+            assert _rank_ok([round(v, 3) for v in values], q, round(row[name], 3)), name
+
+
+def test_approx_distinct_chunks_within_five_percent(spark, data_root):
+    import pyarrow.parquet as pq
+
+    root = _folder(data_root, "sf0.01")
+    chunks = pq.read_table(f"{root}/chunk_vectors.parquet", columns=["chunk"]).column("chunk").to_pylist()
+    row = vectors.approx_distinct_chunks(spark, root).first()
+    assert row["rows"] == len(chunks)
+    assert abs(row["distinct_chunks"] - len(set(chunks))) <= 0.05 * len(set(chunks))
+
+
+def test_batch_encoder_job_equals_expression_job(spark, data_root):
+    root = _folder(data_root, "sf0.01")
+    a = rows_of(vectors.embed_chunks(spark, root))
+    b = rows_of(vectors.embed_chunks_hashed(spark, root))
+    assert a == b
+
+
+def test_collection_jobs_are_idempotent(spark, data_root):
+    root = _folder(data_root, "sf0.01")
+    points = vectors.load_points(spark, root)
+    assert points.select("point_id").distinct().count() == points.count()
+    ingest = vectors.ingest_papers(spark, root)
+    assert ingest.select("point_id").distinct().count() == ingest.count()
+    manifest = vectors.collection_manifest(spark, root).first()
+    assert manifest["dim"] == 384 and manifest["metric"] == "cosine" and manifest["shards"] == 2
