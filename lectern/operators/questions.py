@@ -30,3 +30,8 @@ def repeated_questions(questions: DataFrame) -> DataFrame:
     return grouped.filter(F.col("questions") >= 2).select(
         "key", "questions", F.col("_first.question_id").alias("first_question_id"), F.col("_first.asked_at").alias("first_asked")
     )
+
+
+def as_questions(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Any table as a question table (question_id, question), keeping order and duplicates."""
+    return df.select(F.col(id_col).cast("long").alias("question_id"), F.col(text_col).alias("question"))
