@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lectern.functions.hashing import HASHING_ENCODER, hash_tokens_py
+from lectern.session import spread
 
 log = logging.getLogger(__name__)
 
@@ -142,7 +143,7 @@ def embed(
             out = pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
             yield out.filter(pa.array(keep)) if not keep.all() else out
 
-    return df.mapInArrow(run, schema)
+    return spread(df).mapInArrow(run, schema)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.text import WS, chunk_texts, clean_text, contains_text, split_sentences, year_of
+from lectern.session import spread
 from lectern.sources.schemas import PAPER_COLUMNS
 
 
@@ -42,22 +43,30 @@ def _materialized(expr, name: str):
 
 def paper_sentences(papers: DataFrame, longer_than: int = 20) -> DataFrame:
     """One row per kept sentence of every cleaned abstract, numbered from 0."""
-    s = papers.select(F.col("id"), split_sentences(clean_text("abstract"), longer_than).alias("_s"))
+    s = spread(papers).select(F.col("id"), split_sentences(clean_text("abstract"), longer_than).alias("_s"))
     exploded = s.select("id", F.posexplode_outer("_s").alias("sentence_idx", "sentence"))
     return exploded.filter(F.col("sentence").isNotNull()).select("id", F.col("sentence_idx").cast("int"), "sentence")
 
 
 def chunk_documents(
-    papers: DataFrame, min_sentences: int = 2, longer_than: int = 20, keep: tuple[str, ...] = ()
+    papers: DataFrame,
+    min_sentences: int = 2,
+    longer_than: int = 20,
+    keep: tuple[str, ...] = (),
+    spread_input: bool = True,
 ) -> DataFrame:
     """Cut each paper's cleaned abstract into chunks of two sentences.
 
     Sentences are the pieces of more than `longer_than` code points; a
     paper with fewer than `min_sentences` of them gives no chunk. Chunks
     carry the cleaned title and authors, the year and `chunk_idx` from 0.
-    Narrow and shuffle-free: generators over each partition. Columns in
-    `keep` are carried through unchanged.
+    Narrow: generators over each partition. With `spread_input`, an input
+    with fewer partitions than cores (one row group read by one task) is
+    first spread round-robin; well-partitioned input is left alone. Columns
+    in `keep` are carried through unchanged.
     """
+    if spread_input:
+        papers = spread(papers)
     meta = [
         *[F.col(c) for c in keep],
         F.col("id"),

@@ -16,7 +16,7 @@ from lectern.operators import collection as coll
 from lectern.operators import embedding as emb
 from lectern.operators import papers as paper_ops
 from lectern.operators import search
-from lectern.session import new_output_dir
+from lectern.session import new_output_dir, spread
 from lectern.sources.schemas import CONTENT_FIELDS
 from lectern.sources.tables import read_table
 
@@ -125,7 +125,7 @@ def approx_distinct_chunks(spark: SparkSession, root: str) -> DataFrame:
 
 def _chunks_to_embed(spark: SparkSession, root: str) -> DataFrame:
     text = strip_ws("chunk")
-    rows = _chunk_vectors(spark, root).select(*[c for c in CONTENT_FIELDS if c != "chunk"], text.alias("chunk"))
+    rows = spread(_chunk_vectors(spark, root)).select(*[c for c in CONTENT_FIELDS if c != "chunk"], text.alias("chunk"))
     rows = rows.filter(F.col("chunk").isNotNull() & (F.col("chunk") != ""))
     return rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CONTENT_FIELDS])
 

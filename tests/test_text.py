@@ -123,8 +123,20 @@ def test_sentences_numbered(spark):
 def test_chunking_plan_has_no_shuffle_and_pushes_filter(spark, tmp_path):
     path = str(tmp_path / "papers")
     _papers(spark, CASES).write.parquet(path)
-    df = chunk_documents(filter_category(spark.read.schema(PAPERS).parquet(path)))
+    df = chunk_documents(filter_category(spark.read.schema(PAPERS).parquet(path)), spread_input=False)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "StringContains(categories,cs.AI)" in plan
     assert plan.count("regexp_replace(coalesce(abstract") == 1
+
+
+def test_spread_adds_no_shuffle_to_well_partitioned_input(spark, tmp_path):
+    n = spark.sparkContext.defaultParallelism
+    path = str(tmp_path / "many")
+    _papers(spark, CASES * n).repartition(n).write.parquet(path)
+    many = spark.read.schema(PAPERS).parquet(path)
+    assert many.rdd.getNumPartitions() >= n
+    plan = chunk_documents(many)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    one = chunk_documents(many.coalesce(1))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange RoundRobinPartitioning" in one
