@@ -65,9 +65,11 @@ def collection_manifest(spark: SparkSession, root: str, name: str = NEW_COLLECTI
         coll.add_points(spark, path, coll.to_points(flagged.filter("_ok"), name))
     stored = coll.read_points(spark, path)
     m = spark.read.parquet(f"{path}/manifest")
-    counts = stored.agg(F.count(F.lit(1)).alias("points"))
-    return m.crossJoin(counts).select(
-        "name", "dim", "metric", "shards", "points", F.lit(rejected.get["rejected"]).cast("long").alias("rejected")
+    points = stored.count()
+    return m.select(
+        "name", "dim", "metric", "shards",
+        F.lit(points).cast("long").alias("points"),
+        F.lit(rejected.get["rejected"]).cast("long").alias("rejected"),
     )
 
 
