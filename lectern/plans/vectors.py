@@ -16,7 +16,7 @@ from lectern.operators import collection as coll
 from lectern.operators import embedding as emb
 from lectern.operators import papers as paper_ops
 from lectern.operators import search
-from lectern.session import new_output_dir, spread
+from lectern.session import ensure_checkpoint_dir, new_output_dir, spread
 from lectern.sources.schemas import CONTENT_FIELDS
 from lectern.sources.tables import read_table
 
@@ -224,10 +224,15 @@ def hashed_retrieval(spark: SparkSession, root: str) -> DataFrame:
     """Offline retrieval: hashing vectors for cs.AI chunks and questions, exact top 7.
 
     Ties on the rounded score go to (id, chunk_idx, year, title, authors,
-    chunk) in binary order, through a composite string key.
+    chunk) in binary order, through a composite string key. The points are
+    checkpointed once to the shared folder: the search and the join that
+    fetches the payloads of the hits both read them, without chunking,
+    hashing and deduplicating twice.
     """
+    ensure_checkpoint_dir(spark)
     chunks = paper_ops.chunk_documents(paper_ops.filter_category(read_table(spark, root, "papers")))
     points = hashed_points(chunks).dropDuplicates(["point_id"]).filter(sq_norm("vector") > 0).withColumn("key", _tie_key())
+    points = points.select("key", "vector", "payload").checkpoint()
     q = read_table(spark, root, "questions").filter(has_text("question"))
     q = q.select("question_id", hashed_embedding(F.col("question"), DIM).alias("embedding"))
     q = q.filter(sq_norm("embedding") > 0)
