@@ -48,9 +48,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A table stored as one Parquet row group is scanned by one task, and all
     the per-row work after it stays in that task. Large inputs arrive in
     many files and row groups and are left as they are, so this adds no
-    shuffle at scale. Streaming frames are returned unchanged.
+    shuffle at scale. Streaming frames are returned unchanged, and so are
+    frames whose plan already holds an exchange: their rows are already
+    spread by it, and asking an adaptive plan for its partitions would run
+    its shuffle stages ahead of the real action.
     """
-    if df.isStreaming:
+    if df.isStreaming or "Exchange" in df._jdf.queryExecution().executedPlan().toString():
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.text import clean_text, has_text, truncate_text, year_of
 from lectern.operators.papers import chunk_documents, filter_category, paper_sentences
+from lectern.session import spread
 from lectern.sources.schemas import PAPERS
 
 A = "Sparse models scale to large corpora."
@@ -140,3 +141,17 @@ def test_spread_adds_no_shuffle_to_well_partitioned_input(spark, tmp_path):
     assert "Exchange" not in plan
     one = chunk_documents(many.coalesce(1))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange RoundRobinPartitioning" in one
+
+
+def test_spread_runs_no_job_for_shuffled_input(spark, tmp_path):
+    path = str(tmp_path / "dup")
+    _papers(spark, CASES + CASES).coalesce(1).write.parquet(path)
+    deduped = spark.read.schema(PAPERS).parquet(path).dropDuplicates(["id"])
+    sc = spark.sparkContext
+    sc.setJobGroup("spread-probe", "spread of a shuffled frame")
+    try:
+        out = spread(deduped)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert sc.statusTracker().getJobIdsForGroup("spread-probe") == []
+    assert out is deduped
