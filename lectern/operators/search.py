@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.vectors import has_bad_value, sq_norm
-from lectern.session import spread
+from lectern.session import ensure_checkpoint_dir, spread
 
 HITS_SCHEMA = "question_id bigint, point_id string, score double"
 
@@ -201,6 +201,10 @@ def knn_join(
     if n_queries == 0:
         return spark.createDataFrame([], "question_id bigint, rank int, point_id string, score double")
     n_blocks = max(1, math.ceil(n_queries * dim * 8 / block_bytes))
+    if n_blocks > 1:
+        # Each block rescans the queries: store them once rather than rederive them per block.
+        ensure_checkpoint_dir(spark)
+        q = q.checkpoint()
     cand = spread(points.select(F.col(point_id).alias("point_id"), F.col(point_vec).alias("vector")))
     parts = []
     for b in range(n_blocks):
