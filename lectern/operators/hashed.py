@@ -25,19 +25,25 @@ def hashed_chunk_contexts(
     """Each question's k closest chunks of the papers in `category`, as one bounded context.
 
     Chunks and questions are embedded with the hashing encoder of `dim`
-    buckets; chunk keys are `id:chunk_idx`. The embedded chunks are
-    checkpointed once to the shared folder, so the search and the join
-    that fetches the texts of the hits both read them without chunking
-    again. Questions with no token or no text are skipped.
+    buckets; ties on the rounded score go to the chunk key `id:chunk_idx`,
+    then the chunk text. Every chunk row stays a point of its own, repeats
+    of a paper included, under a unique key (chunk key, text, row number;
+    NUL sorts first, so the order of the chunk keys is kept). The embedded
+    chunks are checkpointed once to the shared folder with their keys, so
+    the search and the join that fetches the texts of the hits both read
+    them without chunking again, and the join matches each hit to exactly
+    one chunk. Questions with no token or no text are skipped.
     """
     spark = papers.sparkSession
     ensure_checkpoint_dir(spark)
     chunks = chunk_documents(filter_category(papers, category))
-    points = chunks.select(
-        F.concat_ws(":", F.col("id"), F.col("chunk_idx").cast("string")).alias("point_id"),
-        "chunk",
-        hashed_embedding(F.col("chunk"), dim).alias("vector"),
+    sep = F.lit("\u0000")
+    key = F.concat(
+        F.concat_ws(":", F.col("id"), F.col("chunk_idx").cast("string")), sep,
+        F.col("chunk"), sep,
+        F.lpad(F.monotonically_increasing_id().cast("string"), 20, "0"),
     )
+    points = chunks.select(key.alias("point_id"), "chunk", hashed_embedding(F.col("chunk"), dim).alias("vector"))
     points = points.filter(sq_norm("vector") > 0).checkpoint()
     q = questions.filter(has_text("question")).select("question_id", hashed_embedding(F.col("question"), dim).alias("embedding"))
     q = q.filter(sq_norm("embedding") > 0)
