@@ -26,9 +26,11 @@ def hashed_chunk_contexts(
 
     Chunks and questions are embedded with the hashing encoder of `dim`
     buckets; ties on the rounded score go to the chunk key `id:chunk_idx`,
-    then the chunk text. Every chunk row stays a point of its own, repeats
-    of a paper included, under a unique key (chunk key, text, row number;
-    NUL sorts first, so the order of the chunk keys is kept). The embedded
+    then a 64-bit hash of the chunk text. Every chunk row stays a point of
+    its own, repeats of a paper included, under a unique key (chunk key,
+    text hash, row number; NUL sorts first, so the order of the chunk keys
+    is kept). The key stays short because the search kernel reads it for
+    every point on every pass; the text is fetched for the hits only. The embedded
     chunks are checkpointed once to the shared folder with their keys, so
     the search and the join that fetches the texts of the hits both read
     them without chunking again, and the join matches each hit to exactly
@@ -40,7 +42,7 @@ def hashed_chunk_contexts(
     sep = F.lit("\u0000")
     key = F.concat(
         F.concat_ws(":", F.col("id"), F.col("chunk_idx").cast("string")), sep,
-        F.col("chunk"), sep,
+        F.lpad(F.hex(F.xxhash64(F.col("chunk"))), 16, "0"), sep,
         F.lpad(F.monotonically_increasing_id().cast("string"), 20, "0"),
     )
     points = chunks.select(key.alias("point_id"), "chunk", hashed_embedding(F.col("chunk"), dim).alias("vector"))
