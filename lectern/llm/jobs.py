@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.llm.mixing import mix_sources, word_count
 from lectern.llm.packing import pack, token_pieces
 from lectern.llm.repetition import repetition_rules
 from lectern.llm.simhash import simhash_groups
@@ -38,3 +39,9 @@ def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and if it exceeds a context of 4096."""
     return token_counts(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of all sources takes of every document, by sources weighed 5, 2, 1 in turn."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", word_count().alias("size"))
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "shards")
