@@ -11,6 +11,7 @@ from lectern.llm.mixing import mix_sources, word_count
 from lectern.llm.packing import pack, token_pieces
 from lectern.llm.repetition import repetition_rules
 from lectern.llm.simhash import simhash_groups
+from lectern.llm.substrings import remove_repeated
 from lectern.llm.token_counts import token_counts
 from lectern.sources.tables import read_table
 
@@ -45,3 +46,15 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources takes of every document, by sources weighed 5, 2, 1 in turn."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", word_count().alias("size"))
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "shards")
+
+
+def deduplicated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What removing repeated strings of 200 bytes leaves of every document, with a checksum of the rest."""
+    found = remove_repeated(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
