@@ -35,7 +35,7 @@ from lectern.llm.words import Texts, as_texts, slices
 _GRAM = 16  # bytes that an anchor's hash reads
 #: Different units of one core that one task may gather.
 GATHERED = 1000
-_SLICE = 4 << 20
+_SLICE = 1 << 20
 
 OPEN = ["core", "start", "stop", "anchor", "different", "asked"]
 ADDED = ["n_bytes", "removed", "kept"]
@@ -117,27 +117,25 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             new[1:-1] = (core[1:] != core[:-1]) | (whole[1:] != whole[:-1])
             first, again = np.empty(len(order), dtype=bool), np.empty(len(order), dtype=bool)
             first[order], again[order] = new[:-1], ~(new[:-1] & new[1:])
-            begin = read.offsets[:-1][found["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id").take(pa.array(found["text"])),
-                    *(pa.array(found[k].view(np.int64)) for k in ("core", "whole")),
-                    *(pa.array((found[k] - begin).astype(np.int32)) for k in ("start", "stop", "anchor")),
-                    pa.array(first),
-                    pa.array(again),
-                ],
-                ["id", "core", "whole", "start", "stop", "anchor", "first", "again"],
-            )
-
-    found = texts.select("id", "text").mapInArrow(units, "id long, core long, whole long, start int, stop int, anchor int, first boolean, again boolean")
+            start = found["start"] - read.offsets[:-1][found["text"]]
+            place = start << 32 | (found["anchor"] - found["start"]) << 16 | (found["stop"] - found["start"] - length) << 1 | again
+            ids = batch.column("id").take(pa.array(found["text"]))
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array(found[k].view(np.int64)) for k in ("core", "whole")), pa.array(place), pa.array(first)], ["id", "core", "whole", "place", "first"])
+
+    # One number for a unit's places keeps rows short and alike for all readers, so that they share one shuffle.
+    found = texts.select("id", "text").mapInArrow(units, "id long, core long, whole long, place long, first boolean")
+    again = F.col("place").bitwiseAND(1) == 1
+    start = F.shiftright("place", 32).cast("int")
+    stop = start + length + F.shiftright("place", 1).bitwiseAND((1 << 15) - 1).cast("int")
+    anchor = start + F.shiftright("place", 16).bitwiseAND((1 << 16) - 1).cast("int")
     # Of units that a slice of the input holds twice, one goes on for all; they are known to be repeated.
-    known = found.where("again").select("id", "start", "stop")
-    sent = found.where("first").drop("first")
+    known = found.where(again).select("id", start.alias("start"), stop.alias("stop"))
+    sent = found.where("first").select("id", "core", "whole", "place").repartition("core")
     by_core, by_whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
-    sent = sent.withColumn("nth", F.row_number().over(by_whole.orderBy("id", "start"))).withColumn("wholes", F.count("*").over(by_whole))
+    sent = sent.withColumn("nth", F.row_number().over(by_whole.orderBy("id", "place"))).withColumn("wholes", F.count("*").over(by_whole))
     sent = sent.withColumn("different", F.count(F.when(F.col("nth") == 1, 1)).over(by_core))
-    settled = F.col("again") | (F.col("wholes") > 1)
-    open_ = sent.where("different > 1 and nth = 1").select("id", "core", "start", "stop", "anchor", "different", (~settled).alias("asked"))
+    settled = again | (F.col("wholes") > 1)
+    open_ = sent.where("different > 1 and nth = 1").select("id", "core", start.alias("start"), stop.alias("stop"), anchor.alias("anchor"), "different", (~settled).alias("asked"))
 
     def bring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The open units of each text with their bytes."""
@@ -187,7 +185,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     many = brought.where(F.col("different") > GATHERED).mapInArrow(count_apart, "id long, core long, asked boolean, start int, whole long")
     again = many.groupBy("core", "whole").count().where("count > 1").select("core", "whole")
     many = many.where("asked").join(again, ["core", "whole"]).select("id", "start", (F.col("start") + length).alias("stop"))
-    return known.union(sent.where(settled).select("id", "start", "stop")).union(few).union(many)
+    return known.union(sent.where(settled).select("id", start.alias("start"), stop.alias("stop"))).union(few).union(many)
 
 
 def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -202,7 +200,7 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_SLICE):
             read, spans = as_texts(batch.column("text")), batch.column("spans")
             size = np.diff(spans.offsets.to_numpy())
             begin = np.repeat(read.offsets[:-1], size)
