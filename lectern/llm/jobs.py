@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.llm.language import fit_languages, identify_languages
 from lectern.llm.mixing import mix_sources, word_count
 from lectern.llm.packing import pack, token_pieces
 from lectern.llm.repetition import repetition_rules
 from lectern.llm.simhash import simhash_groups
 from lectern.llm.substrings import remove_repeated
 from lectern.llm.token_counts import token_counts
+from lectern.llm.toxicity import fit_severity, grade_toxicity
 from lectern.sources.tables import read_table
 
 
@@ -58,3 +60,22 @@ def deduplicated_texts(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def id_remainder(n: int) -> F.Column:
+    """CRC-32 of a doc_id as text, modulo n: a fixed split into folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document; a third of them is held out of the training."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(id_remainder(3) == 1, F.lit(False))
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity grade of every document, learned from the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    return grade_toxicity(docs, fit_severity(docs, read_table(spark, root, "labels")))
