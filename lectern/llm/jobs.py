@@ -15,6 +15,7 @@ from lectern.llm.simhash import simhash_groups
 from lectern.llm.substrings import remove_repeated
 from lectern.llm.token_counts import token_counts
 from lectern.llm.toxicity import fit_severity, grade_toxicity
+from lectern.llm.vector_groups import vector_groups
 from lectern.sources.tables import read_table
 
 
@@ -79,3 +80,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity grade of every document, learned from the labelled ones."""
     docs = read_table(spark, root, "documents")
     return grade_toxicity(docs, fit_severity(docs, read_table(spark, root, "labels")))
+
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of the embeddings, within each label."""
+    return vector_groups(read_table(spark, root, "embeddings"))
