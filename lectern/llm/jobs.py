@@ -13,6 +13,7 @@ from lectern.llm.packing import pack, token_pieces
 from lectern.llm.repetition import repetition_rules
 from lectern.llm.simhash import simhash_groups
 from lectern.llm.substrings import remove_repeated
+from lectern.llm.suffix_tree import score_texts
 from lectern.llm.token_counts import token_counts
 from lectern.llm.toxicity import fit_severity, grade_toxicity
 from lectern.llm.vector_groups import vector_groups
@@ -85,3 +86,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the embeddings, within each label."""
     return vector_groups(read_table(spark, root, "embeddings"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The language-model score of every document; a tenth of them is held out of the training."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(id_remainder(10) == 0, F.lit(False))
+    found = score_texts(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), *(c for c in found.columns if c != "doc_id"))

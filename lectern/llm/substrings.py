@@ -33,8 +33,8 @@ from lectern.llm.suffixes import Prefixes, mixed, repeated_starts
 from lectern.llm.words import Texts, as_texts, slices
 
 _GRAM = 16  # bytes that an anchor's hash reads
-#: Different units of one core that one task may gather.
-GATHERED = 1000
+#: Different units of one core that one task may gather: about 6 MB of bytes and 100 MB of work on them.
+GATHERED = 20_000
 _SLICE = 1 << 20
 
 OPEN = ["core", "start", "stop", "anchor", "different", "asked"]
