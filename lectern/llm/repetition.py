@@ -9,6 +9,7 @@ rejected when they cover too much of it, or when one repeat is too long.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -127,7 +128,42 @@ def repeated_lines(texts: Texts, words: Words) -> np.ndarray:
     return np.bincount(row[order][1:][again], minlength=len(texts))
 
 
-def repetition_rules(docs: DataFrame, min_repeat: int = 10, max_covered: float = 0.4, max_repeat: int = 100) -> DataFrame:
+@dataclass(frozen=True)
+class RepetitionLimits:
+    """Repeats of `min_repeat` words or more may cover `max_covered` of a text, and the longest may have `max_repeat` words."""
+
+    min_repeat: int = 10
+    max_covered: float = 0.4
+    max_repeat: int = 100
+
+    def measure(self, column: pa.Array) -> dict[str, np.ndarray]:
+        """Every value of FIELDS for each text."""
+        texts = as_texts(column)
+        words = split_words(texts)
+        n = np.diff(words.offsets)
+        longest, triple = repeats(words.codes, words.offsets)
+        windows = triple.copy()
+        windows[1:] |= triple[:-1]
+        windows[2:] |= triple[:-2]
+        starts = np.flatnonzero(longest >= self.min_repeat)
+        spans = covered(starts, longest[starts], len(longest))
+        most = np.zeros(len(texts), dtype=np.int64)
+        np.maximum.at(most, np.searchsorted(words.offsets, starts, side="right") - 1, longest[starts])
+        character = (texts.data & 0xC0) != 0x80
+        found = {
+            "n_words": n,
+            "word_chars": sums(character & ~IS_SPACE[texts.data], texts.offsets),
+            "n_symbols": sums(SYMBOLS[texts.data], texts.offsets),
+            "n_dup_lines": repeated_lines(texts, words),
+            "n_repeat_words": sums(windows, words.offsets),
+            "repeat_covered": sums(spans, words.offsets),
+            "longest_repeat": most,
+        }
+        failed = (n < 50) | (100 * found["n_repeat_words"] > 50 * n)
+        return found | {"base_failed": failed, "kept": ~failed & (found["repeat_covered"] <= self.max_covered * n) & (most <= self.max_repeat)}
+
+
+def repetition_rules(docs: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:
     """Measure every document's repetition and decide if it is kept.
 
     Returns doc_id and, as counts over the whole text: n_words, word_chars
@@ -137,37 +173,24 @@ def repetition_rules(docs: DataFrame, min_repeat: int = 10, max_covered: float =
     repeat_covered (words in repeated sequences of `min_repeat` words or
     more) and longest_repeat (words in the longest such sequence).
     base_failed: under 50 words, or over half of them in repeated windows.
-    kept: not failed, at most `max_covered` of the words covered, and no
-    repeat of over `max_repeat` words. A null text has no words and fails.
-    Repeated rows are measured alike; other columns are ignored.
+    kept: not failed, and within the limits. A null text has no words and
+    fails. Repeated rows are measured alike; other columns are ignored.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = as_texts(batch.column("text"))
-            words = split_words(texts)
-            n = np.diff(words.offsets)
-            longest, triple = repeats(words.codes, words.offsets)
-            windows = triple.copy()
-            windows[1:] |= triple[:-1]
-            windows[2:] |= triple[:-2]
-            starts = np.flatnonzero(longest >= min_repeat)
-            spans = covered(starts, longest[starts], len(longest))
-            most = np.zeros(len(texts), dtype=np.int64)
-            np.maximum.at(most, np.searchsorted(words.offsets, starts, side="right") - 1, longest[starts])
-            character = (texts.data & 0xC0) != 0x80
-            found = {
-                "n_words": n,
-                "word_chars": sums(character & ~IS_SPACE[texts.data], texts.offsets),
-                "n_symbols": sums(SYMBOLS[texts.data], texts.offsets),
-                "n_dup_lines": repeated_lines(texts, words),
-                "n_repeat_words": sums(windows, words.offsets),
-                "repeat_covered": sums(spans, words.offsets),
-                "longest_repeat": most,
-            }
-            failed = (n < 50) | (100 * found["n_repeat_words"] > 50 * n)
-            found |= {"base_failed": failed, "kept": ~failed & (found["repeat_covered"] <= max_covered * n) & (most <= max_repeat)}
+            found = limits.measure(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *(T.StructField(k, v) for k, v in FIELDS.items())])
     return docs.select("doc_id", "text").mapInArrow(measure, schema)
+
+
+def keep_varied(docs: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:
+    """The documents, with all their columns, that `repetition_rules` keeps."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(limits.measure(batch.column("text"))["kept"]))
+
+    return docs.mapInArrow(keep, docs.schema)

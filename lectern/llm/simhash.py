@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -132,3 +132,15 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Data
     rooted = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """One document, with all its columns, of each near-duplicate group: the one with the smallest doc_id.
+
+    Of rows that share that doc_id, one stays. Documents without a doc_id
+    can't be told apart and all stay.
+    """
+    firsts = simhash_groups(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    kept = docs.join(firsts, "doc_id", "left_semi").select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), nth.alias("nth"))
+    return kept.where("nth = 1").select("row.*").unionByName(docs.where("doc_id is null"))

@@ -188,15 +188,16 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return known.union(sent.where(settled).select("id", start.alias("start"), stop.alias("stop"))).union(few).union(many)
 
 
-def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated(docs: DataFrame, length: int = 200, characters: bool = False) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that also starts anywhere else in the texts.
 
     Texts are UTF-8 bytes and null counts as empty; no string reaches over
     two documents. Repeated rows are copies of each other. Returns the other
     columns of `docs` and, in place of text, n_bytes, removed (maximal runs
     as structs of start and stop) and kept (the remaining bytes, which may
-    break off within a character). Columns already called like these are
-    replaced.
+    break off within a character). With `characters`, a character goes whole
+    if any of its bytes does, so that kept is text again. Columns already
+    called like these are replaced.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,6 +207,9 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
             begin = np.repeat(read.offsets[:-1], size)
             start, stop = (begin + pc.struct_field(spans.flatten(), k).to_numpy() for k in ("start", "stop"))
             gone = covered(start, stop - start, len(read.data))
+            if characters:
+                character = np.cumsum((read.data & 0xC0) != 0x80)
+                gone = (np.bincount(character, gone) > 0)[character]
             edge = np.diff(np.concatenate([[0], gone.astype(np.int8), [0]]))
             first = np.zeros(len(read.data) + 1, dtype=bool)
             first[read.offsets] = True
