@@ -93,6 +93,8 @@ def fit_languages(labelled: DataFrame) -> LanguageCode:
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
     rows = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
+    if not languages:
+        return LanguageCode([], np.zeros((0, 0)), np.zeros((GRAMS, 0), np.float32), np.zeros(0))
     counts = np.full((len(languages), GRAMS), 0.5)
     np.add.at(counts, (np.searchsorted(languages, rows["lang"]), rows["gram"]), rows["n"])
     share = counts / counts.sum(axis=1, keepdims=True)

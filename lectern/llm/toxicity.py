@@ -25,22 +25,26 @@ from lectern.llm.words import Texts, as_texts, slices, split_words
 BEGINNINGS = (0, 4, 5, 6)
 
 
-def text_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """(text, feature) for each different feature that a text has."""
+def text_features(texts: Texts, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, place) for each different feature that a text has, and the features that these are places in.
+
+    Those are `known`, if given, which is sorted, or else all that occur.
+    """
     words = split_words(Texts(plain_letters(texts.data), texts.offsets))
     letters = as_texts(words.vocabulary)
     hashes, start, size = Prefixes(letters.data), letters.offsets[:-1], np.diff(letters.offsets)
-    n = np.diff(words.offsets)
-    row = np.repeat(np.arange(len(n)), n)
-    pairs = np.unique(row * len(size) + words.codes)
-    row, code = pairs // max(len(size), 1), pairs % max(len(size), 1)
-    out = []
-    for k in BEGINNINGS:
-        feature = (mixed(hashes.hash(start, start + (np.minimum(size, k) if k else size)) + np.uint64(k)) >> np.uint64(1)).astype(np.int64)
-        long = np.flatnonzero(size[code] >= k)
-        out.append(np.stack([row[long], feature[code[long]]], axis=1))
-    found = np.unique(np.concatenate(out), axis=0)
-    return found[:, 0], found[:, 1]
+    each = np.stack([mixed(hashes.hash(start, start + (np.minimum(size, k) if k else size)) + np.uint64(k)) for k in BEGINNINGS])
+    each = (each >> np.uint64(1)).astype(np.int64)
+    if known is None:
+        known = np.unique(each)
+    place = np.minimum(np.searchsorted(known, each), max(len(known) - 1, 0))
+    has = (known[place] == each) if len(known) else np.zeros(each.shape, dtype=bool)
+    has &= size >= np.array(BEGINNINGS)[:, None]
+    token = np.flatnonzero(has.any(axis=0)[words.codes])  # few words have known features
+    code = words.codes[token]
+    row = np.searchsorted(words.offsets, token, side="right") - 1
+    pairs = np.unique(np.concatenate([(row * len(known) + place[k, code])[has[k, code]] for k in range(len(BEGINNINGS))]))
+    return pairs // max(len(known), 1), pairs % max(len(known), 1), known
 
 
 @dataclass(frozen=True)
@@ -51,18 +55,9 @@ class SeverityModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def rows(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """(text, feature's place) for each known feature that a text has."""
-        row, feature = text_features(texts)
-        if not len(self.features):
-            return row[:0], row[:0]
-        at = np.minimum(np.searchsorted(self.features, feature), len(self.features) - 1)
-        known = self.features[at] == feature
-        return row[known], at[known]
-
     def above(self, texts: Texts) -> np.ndarray:
         """Chance of each text to lie above each threshold."""
-        row, at = self.rows(texts)
+        row, at, _ = text_features(texts, self.features)
         score = np.bincount(row, self.weights[at], minlength=len(texts))
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
@@ -116,9 +111,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, featu
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            row, feature = text_features(as_texts(batch.column("text")))
+            row, place, found = text_features(as_texts(batch.column("text")))
             toxic = batch.column("toxic").to_numpy()[row] > 0
-            found, place = np.unique(feature, return_inverse=True)
             bad = np.bincount(place, toxic, minlength=len(found)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(bad), pa.array(np.bincount(place, minlength=len(found)) - bad)], ["feature", "bad", "good"])
 
@@ -127,11 +121,11 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, featu
     seen = chosen.mapInArrow(count, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     often = seen.where((F.col("bad") >= 3) & (F.col("bad") / bad >= 20 * (F.col("good") + 0.5) / good))
     top = often.orderBy(F.col("bad").desc(), "feature").limit(features).select("feature").toPandas()["feature"].to_numpy(np.int64)
-    model = SeverityModel(np.sort(top), np.zeros(len(top)), np.zeros(3))
+    top = np.sort(top)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            row, at = model.rows(as_texts(batch.column("text")))
+            row, at, _ = text_features(as_texts(batch.column("text")), top)
             order = np.argsort(row, kind="stable")
             first = np.searchsorted(row[order], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), pa.ListArray.from_arrays(pa.array(first), pa.array(at[order]))], ["toxic", "at"])
@@ -142,7 +136,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, featu
     size = rows["at"].map(len).to_numpy()
     at = np.concatenate([np.zeros(0, np.int64), *rows["at"]]).astype(np.int64)
     grade = np.where(rows["toxic"] > 0, 1 + (size >= 8) + (size >= 24), 0)
-    return SeverityModel(model.features, *fit_ordinal(np.repeat(np.arange(len(rows)), size), at, grade, len(top), 4))
+    return SeverityModel(top, *fit_ordinal(np.repeat(np.arange(len(rows)), size), at, grade, len(top), 4))
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
