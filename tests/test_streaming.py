@@ -38,11 +38,11 @@ def test_outcome_stream_counts_late_rows_once(spark):
     t = dt.datetime(2026, 3, 1, 12, 3)
     row = lambda cid, start, status: (cid, 1, "no_context", "answer", 1, "m", start, start, status, None, None, 10)
     first = [row(1, t, "ok"), row(1, t, "ok"), row(2, t, "error")]
-    late = [row(3, t - dt.timedelta(days=2), "timeout"), row(4, t + dt.timedelta(minutes=1), "ok")]
+    late = [row(3, t - dt.timedelta(days=40), "timeout"), row(4, t + dt.timedelta(minutes=1), "ok")]
     spark.createDataFrame(first, MODEL_CALLS).coalesce(1).write.parquet(f"{out}/in/b1")
     stream = lambda: jobs.file_stream(spark, f"{out}/in/*", MODEL_CALLS, "*.parquet", files_per_batch=1)
     jobs.start_outcome_stream(stream(), f"{out}/sink", f"{out}/ckpt").awaitTermination()
     spark.createDataFrame(late, MODEL_CALLS).coalesce(1).write.parquet(f"{out}/in/b2")
     jobs.start_outcome_stream(stream(), f"{out}/sink", f"{out}/ckpt").awaitTermination()
     got = sorted((r["window_start"], r["calls"], r["ok"], r["failed"]) for r in jobs.read_outcomes(spark, f"{out}/sink").collect())
-    assert got == [(dt.datetime(2026, 2, 27, 12, 0), 1, 0, 1), (dt.datetime(2026, 3, 1, 12, 0), 3, 2, 1)]
+    assert got == [(dt.datetime(2026, 1, 20, 12, 0), 1, 0, 1), (dt.datetime(2026, 3, 1, 12, 0), 3, 2, 1)]
