@@ -45,6 +45,9 @@ class HashingEncoder:
 class OnnxSentenceEncoder:
     """A sentence encoder exported to ONNX (such as a MiniLM model), mean-pooled and normalized.
 
+    A text of more than `max_length` tokens is read in windows of that
+    length, and the mean runs over the tokens of all of them.
+
     `model_dir` holds `model.onnx` and `tokenizer.json` on a path every
     executor can read. The runtime and tokenizer are imported lazily on the
     executors, once per worker.
@@ -63,7 +66,7 @@ class OnnxSentenceEncoder:
         from tokenizers import Tokenizer
 
         tok = Tokenizer.from_file(f"{self.model_dir}/tokenizer.json")
-        tok.enable_truncation(self.max_length)
+        tok.enable_truncation(self.max_length)  # the rest of a longer text comes as further windows
         tok.enable_padding()
         self._tokenizer = tok
         self._session = onnxruntime.InferenceSession(f"{self.model_dir}/model.onnx", providers=["CPUExecutionProvider"])
@@ -71,7 +74,9 @@ class OnnxSentenceEncoder:
     def encode(self, texts: list[str]) -> np.ndarray:
         if self._session is None:
             self._load()
-        enc = self._tokenizer.encode_batch(texts)
+        texts_enc = self._tokenizer.encode_batch(texts)
+        owner = np.array([i for i, e in enumerate(texts_enc) for _ in range(1 + len(e.overflowing))])
+        enc = [w for e in texts_enc for w in (e, *e.overflowing)]
         ids = np.array([e.ids for e in enc], dtype=np.int64)
         mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
         feeds = {"input_ids": ids, "attention_mask": mask}
@@ -79,8 +84,10 @@ class OnnxSentenceEncoder:
         if "token_type_ids" in names:
             feeds["token_type_ids"] = np.zeros_like(ids)
         hidden = self._session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
-        summed = (hidden * mask[:, :, None]).sum(axis=1)
-        pooled = summed / np.maximum(mask.sum(axis=1, keepdims=True), 1)
+        summed, tokens = np.zeros((len(texts), hidden.shape[2])), np.zeros((len(texts), 1))
+        np.add.at(summed, owner, (hidden * mask[:, :, None]).sum(axis=1))
+        np.add.at(tokens, owner, mask.sum(axis=1, keepdims=True))
+        pooled = summed / np.maximum(tokens, 1)
         pooled /= np.maximum(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12)
         return pooled.astype(np.float32)
 
@@ -100,6 +107,22 @@ def _cached(encoder: Encoder) -> Encoder:
     return cache[key]
 
 
+def encode_group(encoder: Encoder, texts: list[str], dim: int, on_error: str) -> list[list[float] | None]:
+    """The vectors of `texts` from one call; if it fails, from one call each, with None for texts that fail alone."""
+    try:
+        mat = np.asarray(encoder.encode(texts), dtype=np.float32)
+        if mat.shape != (len(texts), dim):
+            raise ValueError(f"encoder returned shape {mat.shape}, expected {(len(texts), dim)}")
+        return mat.tolist()
+    except Exception as exc:
+        if on_error == "raise":
+            raise
+        if len(texts) > 1:
+            return [v for t in texts for v in encode_group(encoder, [t], dim, on_error)]
+        log.warning("embedding failed for one text: %s", exc)
+        return [None]
+
+
 def embed(
     df: DataFrame,
     text_col: str,
@@ -110,9 +133,9 @@ def embed(
 ) -> DataFrame:
     """Add `out_col` (array<float>) with the encoder's vector of `text_col`.
 
-    Metadata columns pass through. `on_error`: "skip" drops the rows of a
-    group whose encoding raised (logged on the executor), "null" keeps them
-    with a null vector, "raise" fails the task.
+    Metadata columns pass through. `on_error`: "skip" drops the rows whose
+    text cannot be encoded even alone (logged on the executor), "null" keeps
+    them with a null vector, "raise" fails the task.
     """
     schema = T.StructType([*df.schema.fields, T.StructField(out_col, T.ArrayType(T.FloatType()))])
     dim = encoder.dim
@@ -125,19 +148,10 @@ def embed(
             vectors: list = []
             keep = np.ones(batch.num_rows, dtype=bool)
             for s in range(0, batch.num_rows, batch_size):
-                group = [t or "" for t in texts[s : s + batch_size]]
-                try:
-                    mat = np.asarray(enc.encode(group), dtype=np.float32)
-                    if mat.shape != (len(group), dim):
-                        raise ValueError(f"encoder returned shape {mat.shape}, expected {(len(group), dim)}")
-                    vectors.extend(mat.tolist())
-                except Exception as exc:
-                    if on_error == "raise":
-                        raise
-                    log.warning("embedding failed for %d rows: %s", len(group), exc)
-                    vectors.extend([None] * len(group))
-                    if on_error == "skip":
-                        keep[s : s + len(group)] = False
+                found = encode_group(enc, [t or "" for t in texts[s : s + batch_size]], dim, on_error)
+                vectors.extend(found)
+                if on_error == "skip":
+                    keep[s : s + len(found)] = [v is not None for v in found]
             cols = [batch.column(i) for i in range(batch.num_columns)]
             cols.append(pa.array(vectors, type=pa.list_(pa.float32())))
             out = pa.RecordBatch.from_arrays(cols, schema=arrow_schema)

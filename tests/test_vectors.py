@@ -6,12 +6,13 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from lectern.functions.hashing import hash_tokens_py, hashed_embedding
 from lectern.functions.vectors import cosine_similarity
-from lectern.operators.embedding import HashingEncoder, embed
+from lectern.operators.embedding import HashingEncoder, embed, encode_group
 from lectern.operators.search import knn_join, rank_hits, search_vector
 
 
@@ -92,3 +93,21 @@ def test_search_vector_rejects_bad_queries(spark):
 def test_rank_hits_orders_ties_by_point_id(spark):
     df = spark.createDataFrame([(1, "b", 0.5), (1, "a", 0.5), (1, "c", 0.4999999)], "question_id bigint, point_id string, score double")
     assert [r["point_id"] for r in rank_hits(df, 2).orderBy("rank").collect()] == ["a", "b"]
+
+
+class OneBadText(HashingEncoder):
+    """A fake encoder that fails whenever a certain text is in the group."""
+
+    def encode(self, texts):
+        if "bad" in texts:
+            raise RuntimeError("cannot encode this")
+        return super().encode(texts)
+
+
+def test_one_failing_text_costs_only_its_row():
+    texts = ["bad" if i == 17 else f"text {i}" for i in range(64)]
+    found = encode_group(OneBadText(16), texts, 16, "skip")
+    assert [i for i, v in enumerate(found) if v is None] == [17]
+    assert found[3] == HashingEncoder(16).encode(["text 3"])[0].tolist()
+    with pytest.raises(RuntimeError):
+        encode_group(OneBadText(16), texts, 16, "raise")
