@@ -173,6 +173,16 @@ def new_points(candidates: DataFrame, existing: DataFrame, by_id: bool = False)
     return cand.join(old, cond, "left_anti")
 
 
+def _with_shard(points: DataFrame, shards: int) -> DataFrame:
+    return points.withColumn("shard", F.pmod(F.xxhash64("point_id"), F.lit(shards)).cast("int"))
+
+
+def seed_points(spark: SparkSession, path: str, points: DataFrame) -> None:
+    """Write existing points into a new collection as they are, copies of one content included."""
+    shards = read_collection_manifest(spark, path)["shards"]
+    _with_shard(points, shards).write.mode("errorifexists").partitionBy("shard").parquet(f"{path}/points")
+
+
 def add_points(spark: SparkSession, path: str, candidates: DataFrame, by_id: bool = False) -> int:
     """Append the candidates whose content the collection lacks; returns how many.
 
@@ -187,7 +197,7 @@ def add_points(spark: SparkSession, path: str, candidates: DataFrame, by_id: boo
         fresh = candidates.dropDuplicates(["point_id"])
     else:
         fresh = candidates.dropDuplicates(["collection", "payload", "vector"])
-    fresh = fresh.withColumn("shard", F.pmod(F.xxhash64("point_id"), F.lit(shards)).cast("int"))
+    fresh = _with_shard(fresh, shards)
     from pyspark.sql import Observation
 
     seen = Observation("points_added")

@@ -17,12 +17,12 @@ from lectern.session import ensure_checkpoint_dir
 def hashed_chunk_contexts(
     papers: DataFrame,
     questions: DataFrame,
-    category: str = "cs.AI",
+    category: str | None = "cs.AI",
     dim: int = 64,
     k: int = 7,
     max_chars: int = 4000,
 ) -> DataFrame:
-    """Each question's k closest chunks of the papers in `category`, as one bounded context.
+    """Each question's k closest chunks of the papers in `category` (None: all), as one bounded context.
 
     Chunks and questions are embedded with the hashing encoder of `dim`
     buckets; ties on the rounded score go to the chunk key `id:chunk_idx`,
@@ -38,7 +38,7 @@ def hashed_chunk_contexts(
     """
     spark = papers.sparkSession
     ensure_checkpoint_dir(spark)
-    chunks = chunk_documents(filter_category(papers, category))
+    chunks = chunk_documents(papers if category is None else filter_category(papers, category))
     sep = F.lit("\u0000")
     key = F.concat(
         F.concat_ws(":", F.col("id"), F.col("chunk_idx").cast("string")), sep,

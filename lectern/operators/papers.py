@@ -182,3 +182,19 @@ def merge_snapshot(current: DataFrame, incoming: DataFrame) -> DataFrame:
         *[chosen[f].alias(f) for f in fields],
         F.when(take_incoming, F.lit("incoming")).otherwise(F.lit("current")).alias("source"),
     )
+
+
+def stale_points(points: DataFrame, latest: DataFrame) -> DataFrame:
+    """Stored points whose title, authors or year differ from the current record of their paper, or that have none.
+
+    `latest` holds one record per paper; its fields are cleaned as they are
+    before chunking. A null payload field counts as empty. For points
+    without a record, in_snapshot is false and the flags are null.
+    """
+    fields = ["title", "authors", "year"]
+    current = normalize_papers(latest.select("id", "title", "authors", "abstract", "update_date")).select("id", *fields).withColumn("there", F.lit(True))
+    stored = points.select("point_id", "payload")
+    joined = stored.join(current, F.col("payload.id") == F.col("id"), "left").withColumn("in_snapshot", F.coalesce("there", F.lit(False)))
+    changed = [F.when(F.col("in_snapshot"), F.coalesce(f"payload.{f}", F.lit("")) != F.col(f)).alias(f"{f}_changed") for f in fields]
+    found = joined.select("point_id", F.col("payload.id").alias("id"), "in_snapshot", *changed)
+    return found.where("not in_snapshot or title_changed or authors_changed or year_changed")

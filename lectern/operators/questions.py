@@ -35,3 +35,21 @@ def repeated_questions(questions: DataFrame) -> DataFrame:
 def as_questions(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Any table as a question table (question_id, question), keeping order and duplicates."""
     return df.select(F.col(id_col).cast("long").alias("question_id"), F.col(text_col).alias("question"))
+
+
+def context_overlap(questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """For questions asked in both channels, how many retrieved passages an app and a batch question share on average.
+
+    `questions` holds question_id, channel and question; `hits` question_id
+    and point_id. Questions equal apart from case and whitespace belong
+    together. The mean over all pairs is the sum over passages of the share
+    of app questions times the share of batch questions that have it, so no
+    pairs are formed.
+    """
+    keyed = questions.select("question_id", "channel", normalize_key("question").alias("key")).where("key is not null and key != ''")
+    app, batch = (F.count_if(F.col("channel") == c) for c in ("app", "batch"))
+    asked = keyed.groupBy("key").agg(app.alias("app_questions"), batch.alias("batch_questions")).where("app_questions > 0 and batch_questions > 0")
+    passages = keyed.join(hits.select("question_id", "point_id"), "question_id").groupBy("key", "point_id").agg(app.alias("in_app"), batch.alias("in_batch"))
+    shared = passages.groupBy("key").agg(F.sum(F.col("in_app") * F.col("in_batch")).alias("shared"))
+    mean = F.coalesce("shared", F.lit(0)) / (F.col("app_questions") * F.col("batch_questions"))
+    return asked.join(shared, "key", "left").select("key", "app_questions", "batch_questions", mean.alias("mean_shared"))

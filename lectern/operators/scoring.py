@@ -161,3 +161,19 @@ def run_summary(reports: DataFrame, collected: DataFrame, unscored: DataFrame) -
         "with_context_mean",
         F.coalesce("unscored", F.lit(0)).alias("unscored"),
     )
+
+
+def score_changes(reports: DataFrame, collected: DataFrame) -> DataFrame:
+    """How each question's mean Overall score in a run differs from the last earlier run that has one, per arm.
+
+    Runs are ordered by the latest saved_at of their rows, ties by run_id.
+    """
+    scores = collected.where(F.col("metric") == "Overall").join(reports.select("run_id", "position", "question"), ["run_id", "position"])
+    scores = scores.groupBy("run_id", "question", "arm").agg(F.avg("score").alias("score"))
+    runs = reports.groupBy("run_id").agg(F.max("saved_at").alias("saved_at"))
+    earlier = Window.partitionBy("question", "arm").orderBy("saved_at", "run_id")
+    last = F.lag(F.struct("run_id", "score")).over(earlier)
+    found = scores.join(runs, "run_id").withColumn("last", last).where("last is not null")
+    return found.select(
+        "run_id", "question", "arm", "score", F.col("last.run_id").alias("previous_run_id"), F.col("last.score").alias("previous_score"), (F.col("score") - F.col("last.score")).alias("change")
+    )

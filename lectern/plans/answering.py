@@ -1,9 +1,8 @@
 """Answering and evaluation jobs: generation, judging, pacing and the end-to-end flows.
 
-The model for each role comes from the session configuration
-(`spark.lectern.model.<role>.baseUrl`, `.name`, `.apiKeyEnv`, for a
-chat-completions endpoint). Without one, the deterministic offline reader
-and judge run instead, so the flows work with no network.
+The caller passes the models. By default they are the chat-completions
+endpoints that the session names in `spark.lectern.model.<role>.baseUrl`,
+`.name` and `.apiKeyEnv` for the roles answer and judge.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from lectern.operators import scoring
 from lectern.operators import search
 from lectern.plans import calls as call_jobs
 from lectern.plans import retrieval
-from lectern.session import new_output_dir
+from lectern.session import ensure_checkpoint_dir, new_output_dir
 from lectern.sources.files import write_jsonl
 from lectern.sources.tables import read_table
 
@@ -34,74 +33,77 @@ TEMPERATURE = 0.7
 BATCH_CALLS_PER_SECOND = 2.0
 
 
-def configured_model(spark: SparkSession, role: str) -> inf.LanguageModel:
-    """The model configured for `role` ('answer' or 'judge'), else the offline one."""
-    base = spark.conf.get(f"spark.lectern.model.{role}.baseUrl", None)
-    if base:
+def configured_models(spark: SparkSession) -> inf.Models:
+    """The endpoints that the session names for both roles."""
+
+    def endpoint(role: str) -> inf.LanguageModel:
+        base = spark.conf.get(f"spark.lectern.model.{role}.baseUrl", None)
+        if not base:
+            raise RuntimeError(f"no model to {role} with: set spark.lectern.model.{role}.baseUrl or pass one")
         name = spark.conf.get(f"spark.lectern.model.{role}.name")
         return inf.ChatCompletionsModel(base, name, spark.conf.get(f"spark.lectern.model.{role}.apiKeyEnv", None))
-    return inf.ExtractiveModel() if role == "answer" else inf.OverlapJudge()
+
+    return inf.Models(endpoint("answer"), endpoint("judge"))
 
 
-def _answer(spark: SparkSession, prompts: DataFrame, path: str) -> DataFrame:
-    model = configured_model(spark, "answer")
+def _answer(spark: SparkSession, prompts: DataFrame, path: str, models: inf.Models) -> DataFrame:
     return inf.resume_calls(
         spark, prompts, ["question_id", "arm"], path,
-        lambda todo: inf.generate(todo, model, max_tokens=MAX_TOKENS, temperature=TEMPERATURE, on_error="inline"),
+        lambda todo: inf.generate(todo, models.answer, max_tokens=MAX_TOKENS, temperature=TEMPERATURE, on_error="inline"),
     )
 
 
-def _judge(spark: SparkSession, prompts: DataFrame, path: str) -> DataFrame:
-    model = configured_model(spark, "judge")
+def _judge(spark: SparkSession, prompts: DataFrame, path: str, models: inf.Models) -> DataFrame:
     return inf.resume_calls(
-        spark, prompts, ["question_id", "arm"], path, lambda todo: inf.judge(todo, model, on_error="inline")
+        spark, prompts, ["question_id", "arm"], path, lambda todo: inf.judge(todo, models.judge, on_error="inline")
     )
 
 
-def generate_answers(spark: SparkSession, root: str) -> DataFrame:
+def generate_answers(spark: SparkSession, root: str, models: inf.Models | None = None) -> DataFrame:
     """Both answer requests of every eligible question sent to the answer model."""
     prompts = retrieval.rag_prompts(spark, root)
-    out = _answer(spark, prompts, new_output_dir(spark, "answers") + "/replies")
+    out = _answer(spark, prompts, new_output_dir(spark, "answers") + "/replies", models or configured_models(spark))
     return out.select("question_id", "arm", "model", "reply", "error")
 
 
-def judge_answers(spark: SparkSession, root: str) -> DataFrame:
+def judge_answers(spark: SparkSession, root: str, models: inf.Models | None = None) -> DataFrame:
     """Every logged winning answer scored by the judge model against the retrieved context."""
     prompts = call_jobs.judge_prompts(spark, root)
-    out = _judge(spark, prompts, new_output_dir(spark, "verdicts") + "/replies")
+    out = _judge(spark, prompts, new_output_dir(spark, "verdicts") + "/replies", models or configured_models(spark))
     return out.select("question_id", "arm", "model", F.col("reply").alias("verdict"), "error")
 
 
-def rate_limited_calls(spark: SparkSession, root: str, calls_per_second: float = BATCH_CALLS_PER_SECOND) -> DataFrame:
-    """Re-issue the calls the log still owes, paced to `calls_per_second` overall.
+def rate_limited_calls(spark: SparkSession, root: str, models: inf.Models | None = None, calls_per_second: float = BATCH_CALLS_PER_SECOND) -> DataFrame:
+    """Make the calls that the log still owes, with their real prompts, at `calls_per_second` overall.
 
-    The call log holds no prompt text, so each owed item is requested by
-    its identity. Concurrency is capped at 4 tasks, each paced at a quarter
-    of the rate; started_at and finished_at show the pacing.
+    Answers go to the answering model and then verdicts to the judge, each
+    in 4 tasks that keep to a quarter of the rate. An owed verdict on an
+    answer that is itself owed has no prompt yet and waits for the next run.
     """
+    models = models or configured_models(spark)
     todo = call_ops.resume_model_calls(read_table(spark, root, "model_calls"))
-    prompts = todo.select(
-        "question_id", "arm", "stage",
-        F.format_string("Retry the %s call for question %d (%s).", "stage", "question_id", "arm").alias("prompt"),
-    )
-    model = configured_model(spark, "answer")
-    paced = inf.call_model(prompts, "prompt", model, MAX_TOKENS, TEMPERATURE, "inline", calls_per_second=calls_per_second, tasks=4)
     path = new_output_dir(spark, "paced_calls")
-    paced.write.parquet(path)
+    jobs = {
+        "answer": (retrieval.rag_prompts(spark, root), models.answer, {"max_tokens": MAX_TOKENS, "temperature": TEMPERATURE}),
+        "judge": (call_jobs.judge_prompts(spark, root), models.judge, {"temperature": None, "error_prefix": "Evaluation error: "}),
+    }
+    for stage, (prompts, model, options) in jobs.items():
+        owed = todo.where(F.col("stage") == stage).join(prompts.select("question_id", "arm", "prompt"), ["question_id", "arm"])
+        inf.call_model(owed, "prompt", model, on_error="inline", calls_per_second=calls_per_second, tasks=4, **options).write.mode("append").parquet(path)
     return spark.read.parquet(path).select("question_id", "arm", "stage", "model", "started_at", "finished_at", "reply", "error")
 
 
-def _answer_and_judge(spark: SparkSession, with_context: DataFrame, out: str) -> DataFrame:
+def _answer_and_judge(spark: SparkSession, with_context: DataFrame, out: str, models: inf.Models) -> DataFrame:
     """Generate both arms, judge both against the same retrieved context.
 
     `with_context` holds question_id, question and context. Returns
     (question_id, arm, answer, verdict) from stored replies.
     """
     prompts = ctx.expand_arms(with_context)
-    answers = _answer(spark, prompts, f"{out}/answers").select("question_id", "arm", F.col("reply").alias("answer"))
+    answers = _answer(spark, prompts, f"{out}/answers", models).select("question_id", "arm", F.col("reply").alias("answer"))
     rows = answers.join(with_context.select("question_id", "question", "context"), "question_id")
     jp = rows.select("question_id", "arm", judge_prompt(F.col("question"), F.col("context"), F.col("answer")).alias("prompt"))
-    verdicts = _judge(spark, jp, f"{out}/verdicts").select("question_id", "arm", F.col("reply").alias("verdict"))
+    verdicts = _judge(spark, jp, f"{out}/verdicts", models).select("question_id", "arm", F.col("reply").alias("verdict"))
     return answers.join(verdicts, ["question_id", "arm"], "left")
 
 
@@ -110,19 +112,20 @@ def _eligible_with_context(spark: SparkSession, root: str, max_chars: int, inter
     if interactive:
         questions = questions.filter(has_text("question"))
     eligible = search.eligible_questions(questions, manifest)
-    hits = search.attach_payload(retrieval._knn(manifest, questions, points), points)
+    ensure_checkpoint_dir(spark)
+    hits = search.attach_payload(retrieval._knn(manifest, questions, points), points).checkpoint()  # searched once for all steps
     contexts = ctx.attach_context(eligible.select("question_id", "question"), ctx.build_context(hits, max_chars))
     return contexts, hits
 
 
-def answer_questions(spark: SparkSession, root: str) -> DataFrame:
+def answer_questions(spark: SparkSession, root: str, models: inf.Models | None = None) -> DataFrame:
     """The question page for every non-blank eligible question, as one table.
 
     Answers with and without context, both judged against the context,
     scores aligned by metric (no-context arm decides) and the reference list.
     """
     contexts, hits = _eligible_with_context(spark, root, retrieval.APP_CONTEXT_CHARS, True)
-    results = _answer_and_judge(spark, contexts, new_output_dir(spark, "answer_questions"))
+    results = _answer_and_judge(spark, contexts, new_output_dir(spark, "answer_questions"), models or configured_models(spark))
     keys = ("question_id",)
     verdicts = results.select("question_id", "arm", F.col("verdict").alias("evaluation"))
     compared = scoring.compare_scores(scoring.collect_scores(scoring.extract_scores(verdicts, keys), keys), keys)
@@ -145,16 +148,16 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def evaluate_questions(spark: SparkSession, root: str) -> DataFrame:
+def evaluate_questions(spark: SparkSession, root: str, models: inf.Models | None = None) -> DataFrame:
     """Batch evaluation of every eligible question: nested report saved as JSON lines.
 
     Contexts are cut at 4000 code points. The report (one record per
     question, both arms with answer and verdict) is written ordered by
-    question_id, and the per-metric score summary next to it.
+    question_id, with the scores per metric and per question next to it.
     """
     out = new_output_dir(spark, "evaluate_questions")
     contexts, _ = _eligible_with_context(spark, root, retrieval.BATCH_CONTEXT_CHARS, False)
-    results = _answer_and_judge(spark, contexts, out)
+    results = _answer_and_judge(spark, contexts, out, models or configured_models(spark))
     replies = results.select(
         "question_id", "arm", F.lit("answer").alias("stage"), F.col("answer").alias("reply")
     ).unionByName(results.select("question_id", "arm", F.lit("judge").alias("stage"), F.col("verdict").alias("reply")))
@@ -164,6 +167,7 @@ def evaluate_questions(spark: SparkSession, root: str) -> DataFrame:
     verdicts = results.select("question_id", "arm", F.col("verdict").alias("evaluation"))
     collected = scoring.collect_scores(scoring.extract_scores(verdicts, keys), keys)
     scoring.scores_by_metric(collected).write.mode("overwrite").parquet(f"{out}/scores_by_metric")
+    scoring.metric_by_arm(collected, keys).write.mode("overwrite").parquet(f"{out}/scores_by_question")
     schema = (
         "question_id bigint, question string, no_context struct<answer:string,evaluation:string>, "
         "with_context struct<answer:string,evaluation:string>"

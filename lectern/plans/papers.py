@@ -72,6 +72,11 @@ def latest_papers(spark: SparkSession, root: str) -> DataFrame:
     return ops.latest_papers(read_table(spark, root, "papers"))
 
 
+def stale_points(spark: SparkSession, root: str) -> DataFrame:
+    """Points of an earlier load that no longer match the current record of their paper."""
+    return ops.stale_points(read_table(spark, root, "paper_points"), latest_papers(spark, root))
+
+
 def parse_paper_dump(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed records of the raw metadata dump; the dropped lines are counted."""
     seen = Observation("dump_lines")
@@ -215,3 +220,17 @@ SELECT year, count(*) AS chunks, count(DISTINCT id) AS papers,
        CAST(avg(length(chunk)) AS DOUBLE) AS avg_chars, CAST(max(length(chunk)) AS INTEGER) AS max_chars
 FROM c GROUP BY year
 """
+
+STALE_POINTS_SQL = f"""
+WITH l AS (
+  SELECT id, {_clean('title')} AS title, {_clean('authors')} AS authors, {_YEAR} AS year FROM ({_LATEST})
+),
+j AS (
+  SELECT p.point_id, p.payload.id AS id, l.id IS NOT NULL AS in_snapshot,
+         CASE WHEN l.id IS NOT NULL THEN coalesce(p.payload.title, '') <> l.title END AS title_changed,
+         CASE WHEN l.id IS NOT NULL THEN coalesce(p.payload.authors, '') <> l.authors END AS authors_changed,
+         CASE WHEN l.id IS NOT NULL THEN coalesce(p.payload.year, '') <> l.year END AS year_changed
+  FROM paper_points p LEFT JOIN l ON p.payload.id = l.id
+)
+SELECT * FROM j WHERE NOT in_snapshot OR title_changed OR authors_changed OR year_changed
+"""

@@ -74,6 +74,11 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return scoring.run_summary(reports, collected, unscored)
 
 
+def score_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each question's Overall score against the run before, to spot regressions."""
+    return scoring.score_changes(_reports(spark, root), _collected(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB). Only ASCII score digits are valued here, which is
 # all the stored verdicts hold.
@@ -174,3 +179,17 @@ SELECT r.run_id, max(r.saved_at) AS saved_at, count(*) AS records,
   (SELECT count(*) FROM u WHERE u.run_id = r.run_id) AS unscored
 FROM reports r GROUP BY r.run_id
 """
+
+SCORE_CHANGES_SQL = f"""
+WITH s AS (
+  SELECT c.run_id, r.question, c.arm, avg(c.score) AS score
+  FROM ({COLLECT_SCORES_SQL}) c JOIN reports r USING (run_id, position) WHERE c.metric = 'Overall' GROUP BY ALL
+),
+t AS (SELECT run_id, max(saved_at) AS saved_at FROM reports GROUP BY 1),
+l AS (
+  SELECT s.*, lag(run_id) OVER w AS previous_run_id, lag(score) OVER w AS previous_score
+  FROM s JOIN t USING (run_id) WINDOW w AS (PARTITION BY question, arm ORDER BY saved_at, run_id)
+)
+SELECT run_id, question, arm, score, previous_run_id, previous_score, score - previous_score AS change
+FROM l WHERE previous_run_id IS NOT NULL
+"""

@@ -117,6 +117,14 @@ def repeated_questions(spark: SparkSession, root: str) -> DataFrame:
     return qops.repeated_questions(read_table(spark, root, "questions"))
 
 
+def context_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that questions asked both in the app and by batch runs have in common."""
+    manifest, questions, points = _setup(spark, root)
+    more = read_table(spark, root, "repeat_questions").join(questions.select("question_id"), "question_id", "left_anti")
+    asked = search.eligible_questions(questions.unionByName(more), manifest).where(has_text("question"))
+    return qops.context_overlap(asked, _knn(manifest, asked, points))
+
+
 def ineligible_questions(spark: SparkSession, root: str) -> DataFrame:
     """Questions that cannot be searched against sci_papers, with the first reason."""
     manifest = search.read_manifest(read_table(spark, root, "collections"), COLLECTION)
@@ -265,3 +273,25 @@ SELECT c.question_id, 'with_context',
   || chr(10) || chr(10) || 'Question:' || chr(10) || coalesce(q.question, '') || chr(10) || chr(10) || 'Answer:'
 FROM c JOIN questions q USING (question_id)
 """
+
+# KNN_JOIN_SQL reads `questions`, which here are the non-blank rows of both question tables.
+CONTEXT_OVERLAP_SQL = f"""
+WITH asked AS (
+  SELECT question_id, channel, question, encoder, embedding FROM questions
+  UNION ALL
+  SELECT question_id, channel, question, encoder, embedding FROM repeat_questions
+  WHERE question_id NOT IN (SELECT question_id FROM questions)
+),
+h AS ({KNN_JOIN_SQL.strip().replace("FROM questions, m", "FROM asked AS questions, m")}),
+k AS (
+  SELECT question_id, channel, lower(trim(regexp_replace(question, '{WS}+', ' ', 'g'))) AS key
+  FROM asked WHERE question_id IN (SELECT question_id FROM h)
+),
+pairs AS (
+  SELECT a.key, a.question_id AS a, b.question_id AS b,
+         (SELECT count(*) FROM h x JOIN h y USING (point_id) WHERE x.question_id = a.question_id AND y.question_id = b.question_id) AS shared
+  FROM k a JOIN k b ON a.key = b.key AND a.channel = 'app' AND b.channel = 'batch' WHERE a.key <> ''
+)
+SELECT key, count(DISTINCT a) AS app_questions, count(DISTINCT b) AS batch_questions, avg(shared) AS mean_shared
+FROM pairs GROUP BY key
+"""

@@ -73,28 +73,57 @@ def collection_manifest(spark: SparkSession, root: str, name: str = NEW_COLLECTI
     )
 
 
-def load_points(spark: SparkSession, root: str) -> DataFrame:
-    """Validate embedded chunks and add the new ones to collection sci_papers.
-
-    Works on a collection folder created (only if absent) from the stored
-    sci_papers points. Invalid rows are written to a quarantine table with
-    their reasons; new contents get content-derived ids. Returns every point
-    of the collection afterwards.
-    """
+def _stored_collection(spark: SparkSession, root: str) -> tuple[str, int]:
+    """A new collection folder holding the sci_papers points exactly as stored, and its dimension."""
     manifest = search.read_manifest(read_table(spark, root, "collections"), COLLECTION)
-    chunks = _chunk_vectors(spark, root)
-    dim = manifest["dim"] if manifest else coll.most_common_dim(chunks)
+    dim = manifest["dim"] if manifest else coll.most_common_dim(_chunk_vectors(spark, root))
     path = new_output_dir(spark, "collections", COLLECTION)
-    if coll.create_collection(spark, path, COLLECTION, dim, manifest["encoder"] if manifest else "unknown", SHARDS):
-        existing = search.collection_points(read_table(spark, root, "points"), COLLECTION)
-        coll.add_points(spark, path, existing)
+    coll.create_collection(spark, path, COLLECTION, dim, manifest["encoder"] if manifest else "unknown", SHARDS)
+    coll.seed_points(spark, path, search.collection_points(read_table(spark, root, "points"), COLLECTION))
+    return path, dim
+
+
+def load_chunks(spark: SparkSession, path: str, chunks: DataFrame, dim: int) -> int:
+    """Add the new contents among valid chunks to the collection at `path`; returns how many.
+
+    Invalid rows go to its quarantine table with their reasons. Loading the
+    same chunks again adds nothing.
+    """
     valid, quarantined = coll.split_valid(chunks, dim)
     quarantined.write.mode("append").parquet(f"{path}/quarantine")
     added = coll.add_points(spark, path, coll.to_points(valid, COLLECTION))
     log.info("points added to %s: %d", COLLECTION, added)
+    return added
+
+
+def load_points(spark: SparkSession, root: str) -> DataFrame:
+    """Add the new embedded chunks to collection sci_papers.
+
+    Returns every point of the collection afterwards: those from before,
+    unchanged, and one for each new content.
+    """
+    path, dim = _stored_collection(spark, root)
+    load_chunks(spark, path, _chunk_vectors(spark, root), dim)
     return coll.flatten_points(coll.read_points(spark, path))
 
 
+def load_points_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Load the embedded chunks all or nothing: every row is checked before the first write.
+
+    One row says whether the load went ahead and what it did. The invalid
+    rows and their reasons are logged, the first of them by id.
+    """
+    path, dim = _stored_collection(spark, root)
+    chunks = _chunk_vectors(spark, root)
+    rows, invalid = chunks.agg(F.count(F.lit(1)), F.count_if(F.size(coll.vector_problems(chunks, dim)) > 0)).first()
+    if invalid:
+        for r in coll.validate_vectors(chunks, dim).groupBy("reason").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).collect():
+            log.error("nothing loaded: %d rows are invalid (%s), the first is id %s", r["n"], r["reason"], r["id"])
+    added = 0 if invalid else load_chunks(spark, path, chunks, dim)
+    points = coll.read_points(spark, path).count()
+    return spark.createDataFrame([(not invalid, rows, invalid, added, points)], "loaded boolean, rows_read bigint, invalid_rows bigint, points_added bigint, points bigint")
+
+
 def vector_quality(spark: SparkSession, root: str) -> DataFrame:
     """Health of each stored collection."""
     return coll.vector_quality(read_table(spark, root, "points"), read_table(spark, root, "collections"))

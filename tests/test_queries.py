@@ -7,11 +7,19 @@ over the Parquet tables registered as views under their names.
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from conftest import duck_rows, rows_of
+from lectern.operators import collection as coll
+from lectern.operators.inference import Models
 from lectern.plans import ann, answering, calls, papers, reports, retrieval, streams, vectors
+from lectern.sources.tables import read_table
+
+# The fake models below run on Python workers, which cannot import this file.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MODULES = [papers, vectors, retrieval, ann, calls, reports, streams]
 
@@ -26,7 +34,7 @@ SQL["question_contexts_stream"] = (streams, retrieval.RETRIEVE_CONTEXTS_SQL)
 
 JOBS = {
     name: getattr(mod, name)
-    for mod in [*MODULES, answering]
+    for mod in MODULES
     for name in dir(mod)
     if not name.startswith("_")
     and callable(getattr(mod, name))
@@ -146,9 +154,80 @@ def test_batch_encoder_job_equals_expression_job(spark, data_root):
 
 def test_collection_jobs_are_idempotent(spark, data_root):
     root = _folder(data_root, "sf0.01")
-    points = vectors.load_points(spark, root)
-    assert points.select("point_id").distinct().count() == points.count()
     ingest = vectors.ingest_papers(spark, root)
     assert ingest.select("point_id").distinct().count() == ingest.count()
     manifest = vectors.collection_manifest(spark, root).first()
     assert manifest["dim"] == 384 and manifest["metric"] == "cosine" and manifest["shards"] == 2
+
+
+def test_loading_keeps_stored_points_and_adds_each_new_content_once(spark, data_root):
+    root = _folder(data_root, "sf0.01")
+    content = lambda r, v: (r["id"], r["title"], r["authors"], r["year"], r["chunk"], tuple(r[v]))
+    stored = {r["point_id"]: content({**r["payload"].asDict(), "vector": r["vector"]}, "vector") for r in read_table(spark, root, "points").where("collection = 'sci_papers'").collect()}
+    chunks = read_table(spark, root, "chunk_vectors")
+    valid = coll.split_valid(chunks, 384)[0].collect()
+    new = {content(r, "embedding") for r in valid} - set(stored.values())
+    got = vectors.load_points(spark, root).collect()
+    assert len({r["point_id"] for r in got}) == len(got) == len(stored) + len(new)
+    assert {r["point_id"]: content(r, "vector") for r in got if r["point_id"] in stored} == stored
+    assert {content(r, "vector") for r in got if r["point_id"] not in stored} == new
+    path, dim = vectors._stored_collection(spark, root)
+    assert (vectors.load_chunks(spark, path, chunks, dim), vectors.load_chunks(spark, path, chunks, dim)) == (len(new), 0)
+    strict = vectors.load_points_strict(spark, root).first()
+    bad = chunks.count() - len(valid)
+    assert bad and tuple(strict) == (False, chunks.count(), bad, 0, len(stored))
+
+
+class EchoModel:
+    """A fake model whose reply tells what it was asked."""
+
+    name = "echo"
+
+    def complete(self, prompt, max_tokens, temperature):
+        return f"{len(prompt)} {'Context' in prompt} {max_tokens} {temperature}"
+
+
+class StrictJudge:
+    """A fake judge that gives 2 to answers without context and 4 to those with it."""
+
+    name = "strict"
+
+    def complete(self, prompt, max_tokens, temperature):
+        return f"- Relevance: 1/5\n- Overall: {4 if ' True 512' in prompt else 2}/5\nExplanation: made up"
+
+
+FAKES = Models(EchoModel(), StrictJudge())
+
+
+def test_answers_come_from_the_prompts(spark, data_root):
+    root = _folder(data_root, "sf0.001")
+    want = {(r["question_id"], r["arm"]): FAKES.answer.complete(r["prompt"], 512, 0.7) for r in retrieval.rag_prompts(spark, root).collect()}
+    got = answering.generate_answers(spark, root, FAKES).collect()
+    assert {(r["question_id"], r["arm"]): r["reply"] for r in got} == want and len(got) == len(want)
+    prompts = calls.judge_prompts(spark, root).collect()
+    verdicts = answering.judge_answers(spark, root, FAKES).collect()
+    assert sorted((r["question_id"], r["arm"], r["verdict"]) for r in verdicts) == sorted((r["question_id"], r["arm"], FAKES.judge.complete(r["prompt"], None, None)) for r in prompts)
+
+
+def test_question_page_and_evaluation_hold_both_arms(spark, data_root):
+    root = _folder(data_root, "sf0.001")
+    eligible = retrieval.retrieve_contexts(spark, root).count()
+    report = answering.evaluate_questions(spark, root, FAKES).collect()
+    assert len({r["question_id"] for r in report}) == len(report) == eligible
+    assert all("Overall: 2/5" in r["no_context"]["evaluation"] and "Overall: 4/5" in r["with_context"]["evaluation"] for r in report)
+    page = answering.answer_questions(spark, root, FAKES).collect()
+    assert len(page) == retrieval.app_contexts(spark, root).count()
+    assert all([(s["metric"], s["no_context"], s["with_context"]) for s in r["scores"]] == [("Relevance", 1, 1), ("Overall", 2, 4)] for r in page)
+
+
+def test_owed_calls_keep_to_the_rate_and_go_to_their_model(spark, data_root):
+    root = _folder(data_root, "sf0.001")
+    rows = answering.rate_limited_calls(spark, root, FAKES, calls_per_second=40.0).collect()
+    owed = {(r["question_id"], r["arm"], r["stage"]) for r in calls.resume_model_calls(spark, root).collect()}
+    assert rows and {(r["question_id"], r["arm"], r["stage"]) for r in rows} <= owed
+    assert all(r["model"] == {"answer": "echo", "judge": "strict"}[r["stage"]] for r in rows)
+
+
+def test_jobs_without_a_model_say_so(spark, data_root):
+    with pytest.raises(RuntimeError, match="no model to answer with"):
+        answering.generate_answers(spark, _folder(data_root, "sf0.001"))
