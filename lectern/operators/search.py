@@ -32,6 +32,8 @@ HITS_SCHEMA = "question_id bigint, point_id string, score double"
 DEFAULT_BLOCK_BYTES = 64 << 20
 # Cells of the question-by-point score matrix computed at once in a task.
 SCORE_CELLS = 4 << 20
+# Vector elements of pairs that are multiplied exactly at once.
+PAIR_CELLS = 4_000_000
 
 
 def read_manifest(collections: DataFrame, name: str) -> dict | None:
@@ -115,6 +117,19 @@ def _seq_dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.cumsum(a * b, axis=1)[:, -1]
 
 
+def pair_dots(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """`_seq_dot` of a[i] and b[j], a bounded number of pairs at a time.
+
+    Many pairs can tie for a rank when a collection holds copies; their
+    vectors are never all laid out at once.
+    """
+    out = np.empty(len(i))
+    step = max(1, PAIR_CELLS // a.shape[1])
+    for s in range(0, len(i), step):
+        out[s : s + step] = _seq_dot(a[i[s : s + step]], b[j[s : s + step]])
+    return out
+
+
 def topk_kernel(block, k: int, dim: int, id_col: str, vec_col: str):
     """Build the mapInArrow function for one broadcast block of query vectors.
 
@@ -131,6 +146,7 @@ def topk_kernel(block, k: int, dim: int, id_col: str, vec_col: str):
         st_pid = np.zeros(0, dtype=object)
         st_score = np.zeros(0, np.float64)
         st_key = np.zeros(0, np.float64)
+        worst = np.full(nq, -np.inf)  # each query's k-th best score so far
         rows_per_slice = max(1, SCORE_CELLS // max(nq, 1))
         for batch in batches:
             if batch.num_rows == 0 or nq == 0:
@@ -143,18 +159,26 @@ def topk_kernel(block, k: int, dim: int, id_col: str, vec_col: str):
                 p_norm = np.sqrt(np.cumsum(p * p, axis=1)[:, -1])
                 sims = q_unit @ (p / p_norm[:, None]).T
                 n = p.shape[0]
-                if n > k:
-                    thr = np.partition(sims, n - k, axis=1)[:, n - k]
-                    qi, pj = np.nonzero(sims >= (thr - 2e-6)[:, None])
-                else:
-                    qi, pj = np.nonzero(np.ones_like(sims, dtype=bool))
-                exact = _seq_dot(q[qi], p[pj]) / (q_norm[qi] * p_norm[pj])
+                # Once every query has k hits, few points of a slice reach one's worst.
+                rows = np.flatnonzero(sims.max(axis=1) >= worst - 2e-6)
+                least = worst[rows]
+                if n > k and np.isinf(least).any():
+                    least = np.maximum(least, np.partition(sims[rows], n - k, axis=1)[:, n - k])
+                qi, pj = np.nonzero(sims[rows] >= (least - 2e-6)[:, None])
+                qi = rows[qi]
+                if not len(qi):
+                    continue
+                exact = pair_dots(q, p, qi, pj) / (q_norm[qi] * p_norm[pj])
                 st_q = np.concatenate([st_q, qi])
                 st_pid = np.concatenate([st_pid, pids[pj]])
                 st_score = np.concatenate([st_score, exact])
                 st_key = np.concatenate([st_key, _spark_round6(exact)])
                 keep = _best_per_group(st_q, st_key, st_pid, k)
                 st_q, st_pid, st_score, st_key = st_q[keep], st_pid[keep], st_score[keep], st_key[keep]
+                held = np.bincount(st_q, minlength=nq)
+                last = np.cumsum(held) - 1  # hits stand by query, best first
+                full = held >= k
+                worst[full] = st_key[last[full]]
         if len(st_q):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(qids[st_q], pa.int64()), pa.array(st_pid.tolist(), pa.string()), pa.array(st_score, pa.float64())],

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from lectern.functions.hashing import hash_tokens_py, hashed_embedding
 from lectern.functions.vectors import cosine_similarity
 from lectern.operators.embedding import HashingEncoder, embed, encode_group
-from lectern.operators.search import knn_join, rank_hits, search_vector
+from lectern.operators.search import knn_join, rank_hits, search_vector, topk_kernel
 
 
 def test_cosine_cases(spark):
@@ -111,3 +113,16 @@ def test_one_failing_text_costs_only_its_row():
     assert found[3] == HashingEncoder(16).encode(["text 3"])[0].tolist()
     with pytest.raises(RuntimeError):
         encode_group(OneBadText(16), texts, 16, "raise")
+
+
+def test_copies_tie_without_laying_out_their_vectors():
+    rng = np.random.default_rng(3)
+    q, p = rng.normal(size=(40, 64)), np.tile(rng.normal(size=(1, 64)), (3000, 1))
+    batch = pa.RecordBatch.from_arrays([pa.array([f"{i:04d}" for i in range(3000)]), pa.array(p.tolist())], ["point_id", "vector"])
+    block = type("Block", (), {"value": (np.arange(40), q)})()
+    tracemalloc.start()
+    hits = pa.Table.from_batches(topk_kernel(block, 7, 64, "point_id", "vector")([batch, batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(set(hits.column("point_id").to_pylist())) == ["0000", "0001", "0002", "0003"] and hits.num_rows == 280
+    assert peak < 40 * 3000 * 64 * 8 * 2.5  # the pairs' vectors alone, both sides and their product, would take 3 times as much
