@@ -22,6 +22,7 @@ from lectern.session import path_exists as _exists
 from lectern.sources.schemas import CONTENT_FIELDS
 
 CHUNK_CONTENT = [*CONTENT_FIELDS, "embedding"]
+GROUP_KEY = ["collection", "payload", "vector"]
 
 
 def vector_problems(chunks: DataFrame, dim: int) -> Column:
@@ -216,8 +217,9 @@ def content_groups(points: DataFrame) -> DataFrame:
     `min` over (loaded_at, point_id, ...) is partially aggregated, so a group
     of many copies reduces inside each task before the shuffle.
     """
-    keep = F.min(F.struct("loaded_at", "point_id", *[c for c in points.columns if c not in ("loaded_at", "point_id")]))
-    return points.groupBy("collection", "payload", "vector").agg(F.count(F.lit(1)).alias("copies"), keep.alias("keep"))
+    rest = [c for c in points.columns if c not in ("loaded_at", "point_id", *GROUP_KEY)]
+    keep = F.min(F.struct("loaded_at", "point_id", *rest))  # what the key holds isn't carried twice
+    return points.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("copies"), keep.alias("keep"))
 
 
 def duplicate_points(points: DataFrame) -> DataFrame:
@@ -230,7 +232,7 @@ def duplicate_points(points: DataFrame) -> DataFrame:
 
 def dedupe_points(points: DataFrame) -> DataFrame:
     """One point per content, the first loaded (ties: smallest point_id), columns unchanged."""
-    kept = content_groups(points).select("keep.*")
+    kept = content_groups(points).select("keep.*", *GROUP_KEY)
     return kept.select(*points.columns)
 
 
