@@ -222,6 +222,24 @@ def content_groups(points: DataFrame) -> DataFrame:
     return points.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("copies"), keep.alias("keep"))
 
 
+def sync_points(stored: DataFrame, wanted: DataFrame, embedding: Column) -> DataFrame:
+    """The stored points that hold a wanted content, and a new point for each content that none holds.
+
+    `stored` has point_id, vector, payload and loaded_at; `wanted` the
+    payload fields. Of several points with one content the first loaded
+    stays (ties: smallest point_id). A null payload field equals nothing.
+    `embedding` gives the vector of a wanted row, and only new ones compute
+    it. Returns point_id, the payload fields, vector and added.
+    """
+    wanted = wanted.select(*CONTENT_FIELDS).distinct()
+    held = stored.select(*[F.col(f"payload.{c}").alias(c) for c in CONTENT_FIELDS], F.struct("loaded_at", "point_id").alias("first"), "vector").dropna(subset=CONTENT_FIELDS)
+    held = held.groupBy(*CONTENT_FIELDS).agg(F.min(F.struct("first", "vector")).alias("point"))
+    kept = wanted.join(held, CONTENT_FIELDS).select(F.col("point.first.point_id").alias("point_id"), *CONTENT_FIELDS, "point.vector", F.lit(False).alias("added"))
+    new = wanted.join(held, CONTENT_FIELDS, "left_anti")
+    new = new.select(content_id([F.struct(*CONTENT_FIELDS)]).alias("point_id"), *CONTENT_FIELDS, embedding.cast("array<float>").alias("vector"), F.lit(True).alias("added"))
+    return kept.unionByName(new)
+
+
 def duplicate_points(points: DataFrame) -> DataFrame:
     """Content loaded more than once: the point to keep and the number of copies."""
     g = content_groups(points).filter(F.col("copies") >= 2)

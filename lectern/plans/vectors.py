@@ -124,6 +124,22 @@ def load_points_strict(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(not invalid, rows, invalid, added, points)], "loaded boolean, rows_read bigint, invalid_rows bigint, points_added bigint, points bigint")
 
 
+def sync_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the indexed papers in line with the current snapshot, embedding only what is new.
+
+    Writes the collection as it should now be and returns it.
+    """
+    latest = paper_ops.latest_papers(read_table(spark, root, "papers"))
+    wanted = paper_ops.chunk_documents(paper_ops.filter_category(latest))
+    stored = read_table(spark, root, "paper_points")
+    path = new_output_dir(spark, "collections", "synchronized") + "/points"
+    coll.sync_points(stored, wanted, hashed_embedding(F.col("chunk"), DIM)).write.parquet(path)
+    synced = spark.read.parquet(path)
+    kept, added = synced.agg(F.count_if(~F.col("added")), F.count_if("added")).first()
+    log.info("points kept: %d, removed: %d, added: %d", kept, stored.count() - kept, added)
+    return synced
+
+
 def vector_quality(spark: SparkSession, root: str) -> DataFrame:
     """Health of each stored collection."""
     return coll.vector_quality(read_table(spark, root, "points"), read_table(spark, root, "collections"))

@@ -11,10 +11,12 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from conftest import duck_rows, rows_of
 from lectern.operators import collection as coll
 from lectern.operators.inference import Models
+from lectern.operators.papers import chunk_documents, filter_category
 from lectern.plans import ann, answering, calls, papers, reports, retrieval, streams, vectors
 from lectern.sources.tables import read_table
 
@@ -231,3 +233,22 @@ def test_owed_calls_keep_to_the_rate_and_go_to_their_model(spark, data_root):
 def test_jobs_without_a_model_say_so(spark, data_root):
     with pytest.raises(RuntimeError, match="no model to answer with"):
         answering.generate_answers(spark, _folder(data_root, "sf0.001"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_synchronized_collection_holds_the_current_chunks(spark, data_root, folder):
+    root = _folder(data_root, folder)
+    fields = ["id", "title", "authors", "year", "chunk"]
+    wanted = chunk_documents(filter_category(papers.latest_papers(spark, root)))
+    synced = vectors.sync_collection(spark, root).cache()
+    assert sorted(map(tuple, synced.select(*fields).collect())) == sorted(map(tuple, wanted.select(*fields).distinct().collect()))
+    stored = {r["point_id"]: (tuple(r["payload"]), r["vector"]) for r in read_table(spark, root, "paper_points").collect()}
+    held = {content for content, _ in stored.values()}
+    rows = synced.collect()
+    assert len({r["point_id"] for r in rows}) == len(rows) and {r["added"] for r in rows} == {True, False}
+    for r in rows:
+        content = tuple(r[f] for f in fields)
+        assert (content not in held) if r["added"] else stored[r["point_id"]] == (content, r["vector"])
+    again = synced.select("point_id", "vector", F.struct(*fields).alias("payload"), F.current_timestamp().alias("loaded_at"))
+    second = coll.sync_points(again, wanted, F.lit(None)).collect()
+    assert not any(r["added"] for r in second) and {r["point_id"] for r in second} == {r["point_id"] for r in rows}
