@@ -11,7 +11,7 @@ from lectern.operators import calls as ops
 from lectern.operators import context as ctx
 from lectern.operators import scoring
 from lectern.plans import retrieval
-from lectern.session import new_output_dir
+from lectern.session import replace_output
 from lectern.sources.files import write_jsonl
 from lectern.sources.tables import read_table
 
@@ -53,8 +53,7 @@ def resume_model_calls(spark: SparkSession, root: str) -> DataFrame:
 def build_report(spark: SparkSession, root: str) -> DataFrame:
     """Evaluation records from the winning replies, saved as JSON lines by question_id."""
     report = ops.build_report(ops.latest_replies(_calls(spark, root)), read_table(spark, root, "questions"))
-    out = new_output_dir(spark, "report")
-    write_jsonl(report.orderBy("question_id"), out, "overwrite")
+    out = replace_output(spark, "report", root, lambda path: write_jsonl(report.orderBy("question_id"), path))
     schema = (
         "question_id bigint, question string, no_context struct<answer:string,evaluation:string>, "
         "with_context struct<answer:string,evaluation:string>"

@@ -17,7 +17,7 @@ from lectern.functions.text import WS
 from lectern.operators import chunks as chunk_ops
 from lectern.operators import dump as dump_ops
 from lectern.operators import papers as ops
-from lectern.session import new_output_dir
+from lectern.session import new_output_dir, replace_output
 from lectern.sources.files import read_papers, write_jsonl
 from lectern.sources.schemas import CHUNKS, PAPERS
 from lectern.sources.tables import read_table
@@ -26,15 +26,14 @@ log = logging.getLogger(__name__)
 
 
 def filter_papers(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the cs.AI papers, write them as the filtered table, and log how many.
+    """Keep the cs.AI papers, write them in place of the earlier filtered table, and log how many.
 
     The count is taken with an observation while the rows are written, so
     the input is scanned once.
     """
     kept = ops.filter_category(read_table(spark, root, "papers"))
-    out = new_output_dir(spark, "filtered_papers")
     seen = Observation("filtered_papers")
-    kept.observe(seen, F.count(F.lit(1)).alias("kept")).write.mode("overwrite").parquet(out)
+    out = replace_output(spark, "filtered_papers", root, kept.observe(seen, F.count(F.lit(1)).alias("kept")).write.parquet)
     log.info("papers kept: %d", seen.get["kept"])
     return read_papers(spark, out, PAPERS, "parquet")
 
@@ -103,9 +102,7 @@ def merge_paper_snapshot(spark: SparkSession, root: str) -> DataFrame:
     current = ops.latest_papers(read_table(spark, root, "papers"))
     incoming = dump_ops.parse_dump(read_table(spark, root, "paper_lines"))
     merged = ops.merge_snapshot(current, incoming)
-    out = new_output_dir(spark, "merged_papers")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(replace_output(spark, "merged_papers", root, merged.write.parquet))
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:

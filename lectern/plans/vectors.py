@@ -16,7 +16,7 @@ from lectern.operators import collection as coll
 from lectern.operators import embedding as emb
 from lectern.operators import papers as paper_ops
 from lectern.operators import search
-from lectern.session import ensure_checkpoint_dir, new_output_dir, spread
+from lectern.session import ensure_checkpoint_dir, new_output_dir, replace_output, spread
 from lectern.sources.schemas import CONTENT_FIELDS
 from lectern.sources.tables import read_table
 
@@ -132,9 +132,8 @@ def sync_collection(spark: SparkSession, root: str) -> DataFrame:
     latest = paper_ops.latest_papers(read_table(spark, root, "papers"))
     wanted = paper_ops.chunk_documents(paper_ops.filter_category(latest))
     stored = read_table(spark, root, "paper_points")
-    path = new_output_dir(spark, "collections", "synchronized") + "/points"
-    coll.sync_points(stored, wanted, hashed_embedding(F.col("chunk"), DIM)).write.parquet(path)
-    synced = spark.read.parquet(path)
+    points = coll.sync_points(stored, wanted, hashed_embedding(F.col("chunk"), DIM))
+    synced = spark.read.parquet(replace_output(spark, "paper_points", root, points.write.parquet))
     kept, added = synced.agg(F.count_if(~F.col("added")), F.count_if("added")).first()
     log.info("points kept: %d, removed: %d, added: %d", kept, stored.count() - kept, added)
     return synced
@@ -153,11 +152,9 @@ def duplicate_points(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_collection(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the points without duplicate content, keeping the first-loaded copy."""
     kept = coll.dedupe_points(read_table(spark, root, "points"))
-    out = new_output_dir(spark, "collections", "deduplicated")
-    kept.withColumn("shard", F.pmod(F.xxhash64("point_id"), F.lit(SHARDS)).cast("int")).write.mode(
-        "overwrite"
-    ).partitionBy("collection", "shard").parquet(f"{out}/points")
-    return spark.read.parquet(f"{out}/points").select("point_id", "collection")
+    sharded = kept.withColumn("shard", F.pmod(F.xxhash64("point_id"), F.lit(SHARDS)).cast("int"))
+    out = replace_output(spark, "points", root, sharded.write.partitionBy("collection", "shard").parquet)
+    return spark.read.parquet(out).select("point_id", "collection")
 
 
 def duplicate_chunks(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,6 +32,32 @@ def new_output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "lectern", *parts, uuid.uuid4().hex])
 
 
+def replace_output(spark: SparkSession, name: str, root: str, write: Callable[[str], None]) -> str:
+    """Let `write` fill a new folder, then make it the current output of job `name` on the tables in `root`.
+
+    The switch is one small append, made once the output is complete, so a
+    reader of `current_output` sees the earlier version or the new one, and a
+    job that fails replaces nothing. Earlier versions stay for their readers.
+    """
+    place = _output_place(spark, name, root)
+    version = f"{place}/{uuid.uuid4().hex}"
+    write(version)
+    spark.createDataFrame([(version, time.time_ns())], "path string, at long").coalesce(1).write.mode("append").parquet(f"{place}/versions")
+    return version
+
+
+def current_output(spark: SparkSession, name: str, root: str) -> str | None:
+    """The folder that job `name` last completed for the tables in `root`."""
+    versions = f"{_output_place(spark, name, root)}/versions"
+    if not path_exists(spark, versions):
+        return None
+    return spark.read.schema("path string, at long").parquet(versions).agg(F.max_by("path", "at")).first()[0]
+
+
+def _output_place(spark: SparkSession, name: str, root: str) -> str:
+    return f"{shared_root(spark)}/lectern/current/{name}/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext's checkpoint folder at the shared root if it has none."""
     sc = spark.sparkContext

@@ -18,6 +18,7 @@ from lectern.operators import collection as coll
 from lectern.operators.inference import Models
 from lectern.operators.papers import chunk_documents, filter_category
 from lectern.plans import ann, answering, calls, papers, reports, retrieval, streams, vectors
+from lectern.session import current_output, replace_output
 from lectern.sources.tables import read_table
 
 # The fake models below run on Python workers, which cannot import this file.
@@ -252,3 +253,20 @@ def test_synchronized_collection_holds_the_current_chunks(spark, data_root, fold
     again = synced.select("point_id", "vector", F.struct(*fields).alias("payload"), F.current_timestamp().alias("loaded_at"))
     second = coll.sync_points(again, wanted, F.lit(None)).collect()
     assert not any(r["added"] for r in second) and {r["point_id"] for r in second} == {r["point_id"] for r in rows}
+
+
+def test_output_is_replaced_only_when_complete(spark, data_root):
+    root = _folder(data_root, "sf0.001")
+    kept = sorted(r["id"] for r in papers.filter_papers(spark, root).select("id").collect())
+    first = current_output(spark, "filtered_papers", root)
+    papers.filter_papers(spark, root)
+    second = current_output(spark, "filtered_papers", root)
+    assert first != second and sorted(r["id"] for r in spark.read.parquet(second).collect()) == kept
+
+    def fail(path):
+        raise OSError("stopped")
+
+    with pytest.raises(OSError):
+        replace_output(spark, "filtered_papers", root, fail)
+    assert current_output(spark, "filtered_papers", root) == second
+    assert current_output(spark, "filtered_papers", root + "/other") is None
