@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from lectern.llm.repetition import covered
 from lectern.llm.suffixes import Prefixes, mixed, repeated_starts
-from lectern.llm.words import Texts, as_texts, slices
+from lectern.llm.words import Texts, as_texts, release_memory, slices
 
 _GRAM = 16  # bytes that an anchor's hash reads
 #: Different units of one core that one task may gather: about 6 MB of bytes and 100 MB of work on them.
@@ -99,6 +99,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch.slice(cut))
     if held:
         yield joined()
+    release_memory()
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -150,7 +151,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), *(pc.struct_field(unit, k) for k in OPEN), parts], ["id", *OPEN, "bytes"])
 
     held = open_.groupBy("id").agg(F.collect_list(F.struct(*OPEN)).alias("units"))
-    brought = texts.join(held, "id").mapInArrow(bring, "id long, core long, start int, stop int, anchor int, different long, asked boolean, bytes binary")
+    having = texts.join(held, "id")
+    brought = having.mapInArrow(bring, "id long, core long, start int, stop int, anchor int, different long, asked boolean, bytes binary")
 
     def strings(units: pa.RecordBatch) -> tuple[Prefixes, np.ndarray, pa.RecordBatch]:
         """All strings of the units: prefix hashes of the units' bytes, places in these, and id, core, start, anchor and asked of each."""
@@ -176,13 +178,14 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([each.column("id"), each.column("start"), pc.add(each.column("start"), pa.scalar(length, pa.int32()))], ["id", "start", "stop"])
 
     def count_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for units in batches:
+        for units in bring(batches):
+            units = units.filter(pc.field("different") > GATHERED)
             hashes, place, each = strings(units)
             whole = mixed(hashes.hash(place, place + length) + each.column("anchor").to_numpy().astype(np.uint64))
             yield each.drop_columns(["anchor"]).append_column("whole", pa.array(whole.view(np.int64)))
 
     few = brought.where(F.col("different") <= GATHERED).repartition("core").sortWithinPartitions("core").mapInArrow(compare, "id long, start int, stop int")
-    many = brought.where(F.col("different") > GATHERED).mapInArrow(count_apart, "id long, core long, asked boolean, start int, whole long")
+    many = having.mapInArrow(count_apart, "id long, core long, asked boolean, start int, whole long")
     again = many.groupBy("core", "whole").count().where("count > 1").select("core", "whole")
     many = many.where("asked").join(again, ["core", "whole"]).select("id", "start", (F.col("start") + length).alias("stop"))
     return known.union(sent.where(settled).select("id", start.alias("start"), stop.alias("stop"))).union(few).union(many)

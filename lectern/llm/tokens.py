@@ -17,7 +17,7 @@ import pyarrow as pa
 from lectern.llm.words import IS_SPACE, LOWER, Texts, sums
 
 #: Parts that a worker keeps with their ids; further ones are encoded again each time.
-KEPT_PARTS = 400_000
+KEPT_PARTS = 200_000
 
 _LETTER, _SYMBOL, _DIGIT = 1, 2, 3
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -54,12 +54,13 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.kept: dict[bytes, np.ndarray] = {}
+        self.kept: dict[bytes, bytes] = {}
 
-    def _ids(self, parts: list[bytes]) -> list[np.ndarray]:
+    def _ids(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of each part, 4 bytes each."""
         new = [p for p in parts if p not in self.kept]
         encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        found = {p: np.array(e.ids, dtype=np.uint32) for p, e in zip(new, encoded, strict=True)}
+        found = {p: np.array(e.ids, dtype=np.uint32).tobytes() for p, e in zip(new, encoded, strict=True)}
         out = [self.kept[p] if p in self.kept else found[p] for p in parts]
         if len(self.kept) < KEPT_PARTS:
             self.kept |= found
@@ -74,9 +75,9 @@ class TextEncoder:
             return np.concatenate([np.zeros(0, np.uint32), *each]), np.cumsum([0, *map(len, each)])
         parts, first = _parts(texts)
         ids = self._ids(parts.dictionary.to_pylist())
-        length = np.array([len(x) for x in ids], dtype=np.int64)
+        length = np.array([len(x) for x in ids], dtype=np.int64) // 4
         begin = np.cumsum(length) - length
-        flat = np.concatenate([np.zeros(0, np.uint32), *ids])
+        flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
         codes = parts.indices.to_numpy()
         count = length[codes]
         offsets = np.concatenate([[0], np.cumsum(sums(count, first))])

@@ -7,6 +7,7 @@ separators are single bytes, so no character is ever cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,14 @@ def as_texts(column: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(data, offsets - offsets[0])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: idle workers live on and would hold it while other tasks need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most `limit` bytes of `column`, or one row.
 
@@ -76,6 +85,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(start + 1, int(np.searchsorted(total, done + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def split_words(texts: Texts, lower: bool = False) -> Words:
