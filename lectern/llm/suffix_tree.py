@@ -1,16 +1,19 @@
 """Scoring texts with a probabilistic suffix tree.
 
 The symbols are the bytes of a text, with one space after each word and an
-end. The tree holds contexts of different lengths. One is kept if it is
-common enough and what follows it diverges enough from what follows its
-longest proper suffix. Each context's distribution is smoothed by that
-suffix's. A text is scored from the longest kept context at every symbol.
+end. A context is what comes before a symbol: the last two bytes, the place
+in the word, and up to three bytes more. It is kept if it is seen often enough
+and predicts its training symbols better than its longest kept suffix, by
+which its distribution is smoothed. Every symbol of a text, also of a word
+that training lacks, is scored from its longest kept context.
+
+The tree grows with the corpus, so it stays in Spark, in branches by the last
+two bytes. Only what one byte says of the next is small enough to send along.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +26,41 @@ from lectern.llm.words import IS_SPACE, LOWER, Texts, Words, as_texts, slices, s
 from lectern.session import ensure_checkpoint_dir
 
 END = 10  # a line feed, which no word holds
-DEPTH = 5
-SPELLED = 0.1  # weight of a known token's spelling; the rest is its share of the training tokens
-#: Text that is scored together; the words of each such part are looked up once.
-PART_BYTES = 8 << 20
+BYTES = 5
+DEPTH = BYTES + 1  # with the place in the word
+#: Text that is scored together; its words and contexts are looked up once.
+PART_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
+#: Parts that share one copy of a branch.
+SHARED_BY = 256
+SMOOTHING = 4.0  # symbols' worth of the shorter context's distribution
 
 
 def symbols(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all texts with A to Z in lower case, and where each text begins; DEPTH ends stand before the first."""
+    """Every symbol with its context as one number, and where each text begins.
+
+    From the lowest byte: the symbol, the two before it, the place in the
+    word, and three more. Ends stand before each text.
+    """
     size = words.ends - words.starts
     n = np.diff(words.offsets)
     letters = np.append(0, np.cumsum(size))[words.offsets]
-    offsets = DEPTH + letters + words.offsets + np.arange(len(texts) + 1)
-    out = np.full(int(offsets[-1]), END, dtype=np.uint8)
+    offsets = letters + words.offsets + np.arange(len(texts) + 1)
+    data = np.full(BYTES + int(offsets[-1]), END, dtype=np.uint8)
     text = np.repeat(np.arange(len(n)), n)
-    space = DEPTH + np.cumsum(size) + np.arange(len(size)) + text
-    out[space] = 32
-    letter = np.ones(len(out), dtype=bool)
-    letter[:DEPTH] = letter[space] = letter[offsets[1:] - 1] = False
-    out[letter] = LOWER[texts.data[~IS_SPACE[texts.data]]]
+    space = BYTES + np.cumsum(size) + np.arange(len(size)) + text
+    data[space] = 32
+    letter = np.ones(len(data), dtype=bool)
+    letter[:BYTES] = letter[space] = letter[BYTES + offsets[1:] - 1] = False
+    data[letter] = LOWER[texts.data[~IS_SPACE[texts.data]]]
+    here = np.arange(len(data))
+    place = here[BYTES:] - 1 - np.maximum.accumulate(np.where(letter, 0, here))[BYTES - 1 : -1]
+    out = data[BYTES:].astype(np.int64) | np.minimum(place, 255) << 24
+    for back, shift in zip(range(1, BYTES + 1), (8, 16, 32, 40, 48), strict=True):
+        before = data[BYTES - back : len(data) - back].copy()
+        for i in range(back):
+            before[np.minimum(offsets[:-1] + i, offsets[1:] - 1)[offsets[:-1] + i < offsets[1:]]] = END
+        out |= before.astype(np.int64) << shift
     return out, offsets
 
 
@@ -52,42 +71,18 @@ def word_keys(words: Words) -> np.ndarray:
     return mixed(Prefixes(letters.data).hash(letters.offsets[:-1], letters.offsets[1:]) + size).view(np.int64)
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """Node 0 is the empty context; child[node, byte] is the context with one more byte before it, or 0."""
-
-    child: np.ndarray
-    log10: np.ndarray
-
-    def spell(self, data: np.ndarray) -> np.ndarray:
-        """log10 of the chance of each token of `symbols`, a word with its space or an end."""
-        here = np.arange(DEPTH, len(data))
-        node = np.zeros(len(here), dtype=np.int32)
-        alive = np.arange(len(here))
-        for back in range(1, DEPTH + 1):
-            longer = self.child[node[alive], data[here[alive] - back]]
-            alive = alive[longer > 0]
-            node[alive] = longer[longer > 0]
-        last = np.flatnonzero((data[DEPTH:] == 32) | (data[DEPTH:] == END))
-        return sums(self.log10[node, data[here]].astype(np.float64), np.append(0, last + 1))
-
-
 def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(gram, n): every run of DEPTH + 1 symbols as one number, and (word, n) with every word's hash.
+    """(gram, n): every symbol with its context, and (word, n) with every word's hash.
 
     Each task adds up what it has read before anything is shuffled.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {kind: (np.zeros(0, np.int64), np.zeros(0, np.int64)) for kind in ("gram", "word")}
-        for batch in slices(batches, limit=PART_BYTES // 4):
+        for batch in slices(batches, limit=SLICE_BYTES):
             texts = as_texts(batch.column("text"))
             words = split_words(texts, lower=True)
-            data, offsets = symbols(texts, words)
-            packed = np.zeros(len(data) - DEPTH, dtype=np.int64)
-            for back in range(DEPTH + 1):
-                packed |= data[DEPTH - back : len(data) - back].astype(np.int64) << 8 * back
-            seen = {"gram": np.unique(packed, return_counts=True), "word": (word_keys(words), np.bincount(words.codes, minlength=len(words.vocabulary)))}
+            seen = {"gram": np.unique(symbols(texts, words)[0], return_counts=True), "word": (word_keys(words), np.bincount(words.codes, minlength=len(words.vocabulary)))}
             for kind, (keys, n) in seen.items():
                 keys, n = np.append(total[kind][0], keys), np.append(total[kind][1], n)
                 found, place = np.unique(keys, return_inverse=True)
@@ -100,39 +95,87 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(counted.where(F.col("kind") == kind).select(F.col("key").alias(kind), "n") for kind in ("gram", "word"))
 
 
-def grow_tree(grams: DataFrame, least: float = 3e-5, divergence: float = 0.02, weight: float = 8.0) -> SuffixTree:
-    """Keep contexts that make up `least` of all symbols and diverge by `divergence` nats; `weight` symbols' worth of smoothing.
+def first_chances(grams: DataFrame) -> np.ndarray:
+    """Chance of each byte (second index) after each byte."""
+    pair = F.col("gram").bitwiseAND(0xFFFF).cast("int").alias("pair")
+    count = np.zeros(1 << 16)
+    for r in grams.groupBy(pair).agg(F.sum("n").alias("n")).collect():
+        count[r["pair"]] = r["n"]
+    count = count.reshape(256, 256)
+    every = (count.sum(axis=0) + SMOOTHING / 256) / (count.sum() + SMOOTHING)
+    return (count + SMOOTHING * every) / (count.sum(axis=1, keepdims=True) + SMOOTHING)
 
-    A context's suffixes are kept with it. At most DEPTH / `least` contexts,
-    however large the corpus, reach the driver.
+
+def keys(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names in the tree of the symbols after their contexts of `depth`, and of these contexts."""
+    symbol = grams & ((1 << 8 * (depth + 1)) - 1) | depth << 56
+    return symbol, symbol & ~255 | 1 << 60
+
+
+def grow_tree(grams: DataFrame, first: np.ndarray, least: int = 20, gain: float = 1.0) -> DataFrame:
+    """(branch, key, chance): each kept context's symbols, and its weight for the shorter context's chance.
+
+    A context is kept if it is seen `least` times and makes its training
+    symbols likelier by `gain` nats for each different one. Both are fixed,
+    so a larger corpus keeps more contexts.
     """
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    after = F.col("gram").bitwiseAND(255).cast("int").alias("next")
-    found: dict[int, dict[int, np.ndarray]] = {}
-    for depth in range(DEPTH + 1):
-        context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * depth) - 1).alias("context")
-        each = grams.groupBy(context, after).agg(F.sum("n").alias("n")).groupBy("context").agg(F.sum("n").alias("all"), F.collect_list(F.struct("next", "n")).alias("nexts"))
-        found[depth] = {}
-        for r in each.where(F.col("all") >= least * total).select("context", "nexts.next", "nexts.n").toLocalIterator():
-            counts = np.zeros(256)
-            counts[r["next"]] = r["n"]
-            found[depth][r["context"]] = counts
-    root = found[0].get(0, np.zeros(256))
-    chances = {(0, 0): (root + weight / 256) / (root.sum() + weight)}
-    kept = {(0, 0)}
-    for depth in range(1, DEPTH + 1):
-        for context, counts in found[depth].items():
-            shorter = chances[depth - 1, context & ((1 << 8 * (depth - 1)) - 1)]
-            own = (counts + weight * shorter) / (counts.sum() + weight)
-            chances[depth, context] = own
-            if (own * np.log(own / shorter)).sum() >= divergence:
-                kept |= {(d, context & ((1 << 8 * d) - 1)) for d in range(1, depth + 1)}
-    nodes = {key: i for i, key in enumerate(sorted(kept))}
-    child = np.zeros((len(nodes), 256), dtype=np.int32)
-    for (depth, context), i in nodes.items():
-        if depth:
-            child[nodes[depth - 1, context & ((1 << 8 * (depth - 1)) - 1)], context >> 8 * (depth - 1)] = i
-    return SuffixTree(child, np.log10([chances[key] for key in nodes]).astype(np.float32))
+
+    def grow(table: pa.Table) -> pa.Table:
+        gram, n = table.column("gram").to_numpy(), table.column("n").to_numpy()
+        chance = first[gram >> 8 & 255, gram & 255]
+        out = []
+        for depth in range(2, DEPTH + 1):
+            symbol, one, back = np.unique(keys(gram, depth)[0], return_index=True, return_inverse=True)
+            count, shorter = np.bincount(back, n), chance[one]
+            context, of = np.unique(keys(symbol, depth)[1], return_inverse=True)
+            total = np.bincount(of, count)
+            own = (count + SMOOTHING * shorter) / (total[of] + SMOOTHING)
+            kept = (total >= least) & (np.bincount(of, count * np.log(own / shorter)) >= gain * np.bincount(of))
+            out += [(symbol[kept[of]], own[kept[of]]), (context[kept], SMOOTHING / (total[kept] + SMOOTHING))]
+            chance = np.where(kept[of], own, shorter)[back]
+        key, value = (np.concatenate(x) for x in zip(*out, strict=True))
+        return pa.table({"branch": pa.array(np.full(len(key), table.column("branch")[0].as_py(), np.int32)), "key": key, "chance": value})
+
+    branch = F.shiftright("gram", 8).bitwiseAND(0xFFFF).cast("int").alias("branch")
+    return grams.select(branch, "gram", "n").groupBy("branch").applyInArrow(grow, "branch int, key long, chance double")
+
+
+def look_up(grams: np.ndarray, first: np.ndarray, key: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Chance of each symbol after its longest context in one branch, whose keys are sorted."""
+    chance = first[grams >> 8 & 255, grams & 255]
+    for depth in range(2, DEPTH + 1) if len(key) else ():
+        (seen, own), (kept, weight) = ((key[at] == k, value[at]) for k in keys(grams, depth) for at in [np.minimum(np.searchsorted(key, k), len(key) - 1)])
+        chance = np.where(seen, own, np.where(kept, weight * chance, chance))
+    return chance
+
+
+def find_chances(texts: DataFrame, tree: DataFrame, first: np.ndarray, parts: int) -> DataFrame:
+    """(part, grams, chances): the different symbols with context of each part of `texts`, packed by branch."""
+
+    def list_grams(table: pa.Table) -> pa.Table:
+        found = np.zeros(0, np.int64)
+        for b in slices(table.to_batches(), limit=SLICE_BYTES):
+            read = as_texts(b.column("text"))
+            found = np.union1d(found, symbols(read, split_words(read, lower=True))[0])
+        branch = found >> 8 & 0xFFFF
+        order = np.argsort(branch, kind="stable")
+        found, (branch, start) = found[order], np.unique(branch[order], return_index=True)
+        packed = [x.tobytes() for x in np.split(found, start[1:])]
+        part = np.full(len(branch), table.column("part")[0].as_py())
+        return pa.table({"part": part, "branch": branch.astype(np.int32), "grams": pa.array(packed, pa.binary())})
+
+    def find(asked: pa.Table, branch: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return pa.table({"part": pa.array([], pa.int64()), "grams": pa.array([], pa.binary()), "chances": pa.array([], pa.binary())})
+        key, value = (branch.column(c).to_numpy() if branch.num_rows else np.zeros(0, np.int64) for c in ("key", "chance"))
+        order = np.argsort(key)
+        key, value = key[order], value[order]
+        chances = [look_up(np.frombuffer(g.as_py(), np.int64), first, key, value).astype(np.float32).tobytes() for g in asked.column("grams")]
+        return pa.table({"part": asked.column("part"), "grams": asked.column("grams"), "chances": pa.array(chances, pa.binary())})
+
+    asked = texts.groupBy("part").applyInArrow(list_grams, "part long, branch int, grams binary").withColumn("block", F.floor(F.col("part") / SHARED_BY))
+    copies = tree.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit((parts - 1) // SHARED_BY).cast("long"))))
+    return asked.groupBy("block", "branch").cogroup(copies.groupBy("block", "branch")).applyInArrow(find, "part long, grams binary, chances binary")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -141,50 +184,53 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Texts are lower-cased from A to Z. Their tokens are words and one end.
     Returns doc_id, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (log10 by word counts with 0.1 added to each,
-    and one unknown word) and score (log10 by the model), one row for each
-    input row. A null text counts as empty and is an end alone; without
+    and one unknown word) and score (log10 by the tree, over all bytes), one
+    row for each input row. A null text counts as empty and is an end alone; without
     training rows every token is unknown. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     grams, words = count_corpus(training)
     # Every training text has one end.
-    ends, (found, kinds, once) = training.count(), words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    ends, (found, kinds) = training.count(), words.agg(F.sum("n"), F.count("*")).first()
     tokens, kinds = ends + (found or 0), kinds + (ends > 0)
-    new = (once + 0.5) / (tokens + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(grow_tree(grams))
+    first = first_chances(grams)
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
     texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"), "doc_id", "text").repartition(parts, "part")
 
     def list_words(table: pa.Table) -> pa.Table:
-        keys = [word_keys(split_words(as_texts(b.column("text")), lower=True)) for b in slices(table.to_batches(), limit=PART_BYTES // 4)]
-        keys = np.unique(np.concatenate(keys))
-        return pa.table({"part": pa.array(np.full(len(keys), table.column("part")[0].as_py())), "word": pa.array(keys)})
+        found = [word_keys(split_words(as_texts(b.column("text")), lower=True)) for b in slices(table.to_batches(), limit=SLICE_BYTES)]
+        found = np.unique(np.concatenate(found))
+        return pa.table({"part": pa.array(np.full(len(found), table.column("part")[0].as_py())), "word": pa.array(found)})
 
     known = texts.groupBy("part").applyInArrow(list_words, "part long, word long").join(words, "word").select("part", "word", "n")
+    learned = known.unionByName(find_chances(texts, grow_tree(grams, first), first, parts), allowMissingColumns=True)
     unknown = float(np.log10(tokens + 0.1 * (kinds + 1)))
 
-    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        keys, n = counts.column("word").to_numpy(), counts.column("n").to_numpy()
-        order = np.argsort(keys)
-        keys, n = np.append(keys[order], np.iinfo(np.int64).max), np.append(n[order], 0)
+    def score(table: pa.Table, learned: pa.Table) -> pa.Table:
+        counts = learned.select(["word", "n"]).drop_null()
+        known, n = counts.column("word").to_numpy(), counts.column("n").to_numpy()
+        order = np.argsort(known)
+        known, n = np.append(known[order], np.iinfo(np.int64).max), np.append(n[order], 0)
+        grams, chances = (np.frombuffer(b"".join(learned.column(c).drop_null().to_pylist()), kind) for c, kind in (("grams", np.int64), ("chances", np.float32)))
+        order = np.argsort(grams)
+        grams, chances = grams[order], np.log10(chances[order].astype(np.float64))
         out = []
-        for batch in slices(table.to_batches(), limit=PART_BYTES // 4):
+        for batch in slices(table.to_batches(), limit=SLICE_BYTES):
             read = as_texts(batch.column("text"))
             found = split_words(read, lower=True)
             own = word_keys(found)
-            at = np.searchsorted(keys, own)
-            count = np.insert(np.where(keys[at] == own, n[at], 0)[found.codes], found.offsets[1:], ends)
+            at = np.searchsorted(known, own)
+            count = np.insert(np.where(known[at] == own, n[at], 0)[found.codes], found.offsets[1:], ends)
             first = found.offsets + np.arange(len(read) + 1)
             base = sums(np.log10(count + 0.1) - unknown, first)
-            spelled = 10 ** shared.value.spell(symbols(read, found)[0])
-            seen = (1 - new) * ((1 - SPELLED) * count / max(tokens, 1) + SPELLED * spelled)
-            model = sums(np.log10(np.where(count > 0, seen, new)), first)
+            spelled, begin = symbols(read, found)
+            model = sums(chances[np.searchsorted(grams, spelled)], begin)
             columns = [pa.array(np.diff(first)), pa.array(sums(count > 0, first)), pa.array(np.full(len(read), tokens)), pa.array(base), pa.array(model)]
             out.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], schema.names))
         return pa.Table.from_batches(out)
 
     fields = {"n_tokens": T.LongType(), "n_known": T.LongType(), "train_tokens": T.LongType(), "base_score": T.DoubleType(), "score": T.DoubleType()}
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *(T.StructField(k, v) for k, v in fields.items())])
-    return texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(score, schema)
+    return texts.groupBy("part").cogroup(learned.groupBy("part")).applyInArrow(score, schema)

@@ -212,6 +212,17 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert r.score > r.base
 
 
+def test_unknown_words_are_scored_by_their_spelling(spark):
+    """Made-up words: "zqxjk" is rare beside millions of other symbols, yet what follows its letters is learned."""
+    rows = [(i, "some other words stand here " * 1000) for i in range(100)] + [(100 + i, f"zqxjk{i}") for i in range(60)]
+    training = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "zqxjkk"), (2, "zqxjqq"), (3, "here stand"), (4, "ehre dnsta")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(asked, training).collect()}
+    assert score[1] > score[2] + 1 and score[3] > score[4] + 1
+    alone = {r.doc_id: r.score for i in score for r in score_texts(asked.where(F.col("doc_id") == i), training).collect()}
+    assert alone == pytest.approx(score)
+
+
 def test_vector_groups(spark):
     rng = np.random.default_rng(10)
     rows, centres = [], rng.normal(size=(6, 48))
