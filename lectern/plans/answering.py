@@ -74,23 +74,32 @@ def judge_answers(spark: SparkSession, root: str, models: inf.Models | None = No
 
 
 def rate_limited_calls(spark: SparkSession, root: str, models: inf.Models | None = None, calls_per_second: float = BATCH_CALLS_PER_SECOND) -> DataFrame:
-    """Make the calls that the log still owes, with their real prompts, at `calls_per_second` overall.
+    """Make every call that the log still owes at `calls_per_second` overall.
 
-    Answers go to the answering model and then verdicts to the judge, each
-    in 4 tasks that keep to a quarter of the rate. An owed verdict on an
-    answer that is itself owed has no prompt yet and waits for the next run.
+    Answers go to the answering model, each stage in 4 tasks that keep to a
+    quarter of the rate. Verdicts follow, on logged and new answers alike. A
+    question without a retrieved context has an empty one.
     """
     models = models or configured_models(spark)
-    todo = call_ops.resume_model_calls(read_table(spark, root, "model_calls"))
+    logged = read_table(spark, root, "model_calls")
+    ensure_checkpoint_dir(spark)
+    todo = call_ops.resume_model_calls(logged).checkpoint()
     path = new_output_dir(spark, "paced_calls")
-    jobs = {
-        "answer": (retrieval.rag_prompts(spark, root), models.answer, {"max_tokens": MAX_TOKENS, "temperature": TEMPERATURE}),
-        "judge": (call_jobs.judge_prompts(spark, root), models.judge, {"temperature": None, "error_prefix": "Evaluation error: "}),
-    }
-    for stage, (prompts, model, options) in jobs.items():
-        owed = todo.where(F.col("stage") == stage).join(prompts.select("question_id", "arm", "prompt"), ["question_id", "arm"])
-        inf.call_model(owed, "prompt", model, on_error="inline", calls_per_second=calls_per_second, tasks=4, **options).write.mode("append").parquet(path)
-    return spark.read.parquet(path).select("question_id", "arm", "stage", "model", "started_at", "finished_at", "reply", "error")
+    questions = read_table(spark, root, "questions").select("question_id", "question")
+    contexts = retrieval.retrieve_contexts(spark, root).select("question_id", "context")
+    asked = todo.select("question_id").distinct().join(questions, "question_id", "left").join(contexts, "question_id", "left")
+    asked = asked.withColumn("context", F.coalesce("context", F.lit(""))).checkpoint()
+
+    def call(stage: str, prompts: DataFrame, model: inf.LanguageModel, **options) -> DataFrame:
+        owed = todo.where(F.col("stage") == stage).join(prompts, ["question_id", "arm"])
+        inf.call_model(owed, "prompt", model, on_error="inline", calls_per_second=calls_per_second, tasks=4, **options).write.parquet(f"{path}/{stage}")
+        return spark.read.parquet(f"{path}/{stage}")
+
+    answers = call("answer", ctx.expand_arms(asked), models.answer, max_tokens=MAX_TOKENS, temperature=TEMPERATURE)
+    known = call_ops.latest_replies(logged).where(F.col("stage") == "answer").select("question_id", "arm", "reply")
+    judged = known.unionByName(answers.select("question_id", "arm", "reply")).withColumnRenamed("reply", "answer").join(asked, "question_id")
+    verdicts = call("judge", ctx.judge_requests(judged), models.judge, temperature=None, error_prefix="Evaluation error: ")
+    return answers.unionByName(verdicts).select("question_id", "arm", "stage", "model", "started_at", "finished_at", "reply", "error")
 
 
 def _answer_and_judge(spark: SparkSession, with_context: DataFrame, out: str, models: inf.Models) -> DataFrame:

@@ -227,10 +227,17 @@ def test_owed_calls_keep_to_the_rate_and_go_to_their_model(spark, data_root):
     root = _folder(data_root, "sf0.001")
     rows = answering.rate_limited_calls(spark, root, FAKES, calls_per_second=40.0).collect()
     owed = {(r["question_id"], r["arm"], r["stage"]) for r in calls.resume_model_calls(spark, root).collect()}
-    assert rows and {(r["question_id"], r["arm"], r["stage"]) for r in rows} <= owed
+    assert rows and {(r["question_id"], r["arm"], r["stage"]) for r in rows} == owed and len(rows) == len(owed)
     assert all(r["model"] == {"answer": "echo", "judge": "strict"}[r["stage"]] for r in rows)
 
 
+def test_every_owed_call_is_made(spark, data_root):
+    root = _folder(data_root, "sf0.1")
+    rows = answering.rate_limited_calls(spark, root, FAKES, calls_per_second=40.0).collect()
+    owed = [(r["question_id"], r["arm"], r["stage"]) for r in calls.resume_model_calls(spark, root).collect()]
+    assert sorted((r["question_id"], r["arm"], r["stage"]) for r in rows) == sorted(owed)
+
+
 def test_jobs_without_a_model_say_so(spark, data_root):
     with pytest.raises(RuntimeError, match="no model to answer with"):
         answering.generate_answers(spark, _folder(data_root, "sf0.001"))
