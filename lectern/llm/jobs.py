@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.llm.alignment import align_tokens
+from lectern.llm.centroids import cluster_vectors
 from lectern.llm.language import fit_languages, identify_languages
 from lectern.llm.mixing import mix_sources, word_count
 from lectern.llm.packing import pack, token_pieces
@@ -17,6 +20,7 @@ from lectern.llm.suffix_tree import score_texts
 from lectern.llm.token_counts import token_counts
 from lectern.llm.toxicity import fit_severity, grade_toxicity
 from lectern.llm.vector_groups import vector_groups
+from lectern.llm.windows import remove_repeated_windows
 from lectern.sources.tables import read_table
 
 
@@ -94,3 +98,26 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(id_remainder(10) == 0, F.lit(False))
     found = score_texts(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), *(c for c in found.columns if c != "doc_id"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every document."""
+    return align_tokens(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What every document keeps once runs of 13 words that an earlier one holds are removed."""
+    found = remove_repeated_windows(read_table(spark, root, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["start"])
+    return found.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 64-dimension embeddings around 16 centroids after three rounds, with the spread of each cluster."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    found, centroids = cluster_vectors(vectors, k=16, dim=64, rounds=3)
+    found = found.checkpoint()
+    spread = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())  # a number for each centroid
+    rows = [(i, spread[i], sum(spread.values()), hashlib.sha256(",".join(map(str, centroids[i])).encode()).hexdigest()) for i in spread]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
