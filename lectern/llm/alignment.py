@@ -72,6 +72,7 @@ def words_of(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
     visible[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80)
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[1:-1] = visible[:-1] & (data[1:] == 32)
+    cut[bounds[1:] - 1] = False  # not before a text's last space: alone it would be an empty text to B
     cut[bounds] = True
     edges = np.flatnonzero(cut)
     pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
