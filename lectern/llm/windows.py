@@ -1,41 +1,47 @@
 """Removing word sequences that an earlier document already holds.
 
 Every run of `length` consecutive words, a window, gets a Rabin-Karp hash.
-Spark brings equal windows together and finds the smallest doc_id that holds
-them; in all other documents they go, and overlapping windows merge into
-maximal spans of words.
+A row for each window would need many times the text's size in shuffles, so
+tasks sort the windows of a portion of documents and send them in compressed
+runs, one for each range of hashes. Spark groups the runs by range. There,
+equal windows stand together; they go from every document but the one with
+the smallest doc_id, and overlapping windows merge into maximal spans.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.llm.repetition import covered
 from lectern.llm.suffixes import mixed
-from lectern.llm.words import Words, as_texts, slices, split_words
+from lectern.llm.words import Words, as_texts, release_memory, slices, split_words
 
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _SLICE = 1 << 20
-#: Repeated windows that a task remembers, so that it asks for a very common one only a few times.
-REMEMBERED = 1 << 19
+#: Bytes of text whose windows a task sorts at once.
+PORTION = 8 << 20
+#: Bytes of text for each range of hashes, which one task compares: about 4 million windows.
+RANGE = 16 << 20
 _LAST = np.iinfo(np.int64).max  # stands for a null doc_id
 
 ADDED = ["n_words", "removed", "kept"]
 
 
 def window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, 64-bit hash and a second, 32-bit hash of every window; none reaches over two texts."""
+    """First word and 72 bits of hash, in two parts, of every window; none reaches over two texts."""
     n = len(words.codes) - length + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint8)
     digests = b"".join(map(xxhash.xxh3_128_digest, words.vocabulary.to_pylist()))
     values = np.frombuffer(digests, dtype=np.uint64).reshape(-1, 2)[words.codes]
     found = []
@@ -46,66 +52,94 @@ def window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np
         found.append(mixed(h))
     size = np.diff(words.offsets)
     start = np.flatnonzero(np.arange(n) + length <= np.repeat(words.offsets[1:], size)[:n])
-    return start, found[0][start], (found[1][start] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return start, found[0][start], (found[1][start] >> np.uint64(56)).astype(np.uint8)
 
 
-class Seen:
-    """Repeated windows of a task with the smallest doc_id so far; forgetting some costs rows, not results."""
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers with all their first bytes first, then all second ones: high bytes that are alike compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
 
-    def __init__(self) -> None:
-        self.hash, self.check, self.doc = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int64)
 
-    def first(self, h: np.ndarray, check: np.ndarray) -> np.ndarray:
-        """Which windows are remembered, and the smallest doc_id of those."""
-        if not len(self.hash):
-            return np.zeros(len(h), dtype=bool), np.zeros(len(h), dtype=np.int64)
-        place = np.minimum(np.searchsorted(self.hash, h), len(self.hash) - 1)
-        return (self.hash[place] == h) & (self.check[place] == check), self.doc[place]
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
-    def add(self, h: np.ndarray, check: np.ndarray, doc: np.ndarray) -> None:
-        """Remember windows, in place of what was known of them."""
-        if len(self.hash) + len(h) <= REMEMBERED:
-            old = ~np.isin(self.hash, h)
-            h, check, doc = (np.concatenate(x) for x in ((self.hash[old], h), (self.check[old], check), (self.doc[old], doc)))
-        order = np.argsort(h)[:REMEMBERED]
-        self.hash, self.check, self.doc = h[order], check[order], doc[order]
 
+def pack_run(h: np.ndarray, check: np.ndarray, doc: np.ndarray) -> bytes:
+    """A run of windows in the order of their hashes, as differences."""
+    return zstandard.compress(doc[:1].tobytes() + _planes(np.diff(h, prepend=h.dtype.type(0))) + _planes(doc - doc[0]) + check.tobytes(), 1)
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """(doc, hash) of every window of texts (doc, text) that also starts in a text with a smaller doc."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Seen()
+def read_run(run: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data = zstandard.decompress(run)
+    n = (len(data) - 8) // 17
+    h, doc = _from_planes(data[8 : 8 + 8 * n], np.uint64), _from_planes(data[8 + 8 * n : 8 + 16 * n], np.int64)
+    return np.cumsum(h, dtype=np.uint64), np.frombuffer(data[8 + 16 * n :], np.uint8), doc + np.frombuffer(data[:8], np.int64)
+
+
+def first_and_later(h: np.ndarray, check: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the smallest doc of each window, in the order of hashes, and those of its other docs, once each."""
+    order = np.lexsort((doc, check, h))
+    h, check, doc = h[order], check[order], doc[order]
+    new = np.append(True, (h[1:] != h[:-1]) | (check[1:] != check[:-1]))[: len(h)]
+    other = np.append(True, doc[1:] != doc[:-1])[: len(h)]
+    return order[new], order[~new & other]
+
+
+def _by_doc(doc: np.ndarray, h: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Each doc with the list of its hashes."""
+    order = np.argsort(doc, kind="stable")
+    each, start = np.unique(doc[order], return_index=True)
+    hashes = pa.array(h[order].view(np.int64))
+    return pa.array(each), pa.ListArray.from_arrays(pa.array(np.append(start, len(doc)).astype(np.int32)), hashes)
+
+
+def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
+    """(doc, gone): hashes of the windows of texts (doc, text) that also start in a text with a smaller doc."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = np.uint64(min(1 << 30, math.ceil(size / RANGE) or 1))
+    names = ["range", "run", "doc", "gone"]
+
+    def close(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        h, check, doc = (np.concatenate(x) for x in zip(*found, strict=True))
+        first, later = first_and_later(h, check, doc)
+        docs, gone = _by_doc(doc[later], h[later])  # known already; these only travel on
+        h, check, doc = h[first], check[first], doc[first]
+        place = ((h >> np.uint64(32)) * ranges >> np.uint64(32)).astype(np.int32)
+        each, start = np.unique(place, return_index=True)
+        stop = np.append(start[1:], len(h))
+        runs = [pack_run(h[a:b], check[a:b], doc[a:b]) for a, b in zip(start, stop, strict=True)]
+        n, m = len(runs), len(docs)
+        spread = (mixed(docs.to_numpy().astype(np.uint64)) % ranges).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.append(each, spread)), pa.array(runs + [None] * m, pa.binary()), pa.concat_arrays([pa.nulls(n, pa.int64()), docs]), pa.concat_arrays([pa.nulls(n, gone.type), gone])],
+            names,
+        )
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in slices(batches, limit=_SLICE):
             words = split_words(as_texts(batch.column("text")))
             start, h, check = window_hashes(words, length)
-            doc = np.repeat(batch.column("doc").to_numpy(), np.diff(words.offsets))[start]
-            order = np.lexsort((doc, h))
-            h, check, doc = h[order], check[order], doc[order]
-            new = np.append(True, (h[1:] != h[:-1]) | (check[1:] != check[:-1]))[: len(h)]
-            other = np.append(True, doc[1:] != doc[:-1])[: len(h)]
-            later = ~new & other  # documents are in order: these follow the first one of their window
-            common = np.append(later[1:], False)[: len(h)] & new
-            known, first = seen.first(h[new], check[new])
-            settled = np.zeros(len(h), dtype=bool)
-            settled[new] = known & (doc[new] > first)
-            asked = new.copy()
-            asked[new] = ~known | (doc[new] < first)
-            keep = common.copy()
-            keep[new] |= known
-            smallest = np.where(known, np.minimum(first, doc[new]), doc[new])
-            seen.add(h[keep], check[keep], smallest[keep[new]])
-            settled |= later
-            sent = asked | settled
-            # What is settled needs no partner, so it goes anywhere.
-            key = np.where(settled, mixed(h + doc.astype(np.uint64)), h)[sent]
-            hashes = pa.array(h[sent].view(np.int64), mask=~settled[sent])
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(check[sent]), pa.array(doc[sent]), hashes], ["key", "check", "doc", "settled"])
-
-    found = texts.mapInArrow(ask, "key long, check int, doc long, settled long").repartition("key")
-    first = F.min("doc").over(Window.partitionBy("key", "check", F.col("settled").isNotNull()))
-    found = found.withColumn("first", first).where("settled is not null or doc > first")
-    return found.select("doc", F.coalesce("settled", "key").alias("hash"))
+            found.append((h, check, np.repeat(batch.column("doc").to_numpy(), np.diff(words.offsets))[start]))
+            held += batch.nbytes
+            if held >= PORTION:
+                yield close(found)
+                found, held = [], 0
+        if found:
+            yield close(found)
+        release_memory()
+
+    def compare(table: pa.Table) -> pa.Table:
+        runs = [read_run(r) for r in table.column("run").drop_null().to_pylist()]
+        settled = table.select(["doc", "gone"]).drop_null()
+        if not runs:
+            return settled
+        h, check, doc = (np.concatenate(x) for x in zip(*runs, strict=True))
+        _, later = first_and_later(h, check, doc)
+        return pa.concat_tables([settled, pa.table(_by_doc(doc[later], h[later]), names=["doc", "gone"]).cast(settled.schema)])
+
+    runs = texts.mapInArrow(sort, "range int, run binary, doc long, gone array<long>")
+    return runs.groupBy("range").applyInArrow(compare, "doc long, gone array<long>")
 
 
 def remove_repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -114,7 +148,8 @@ def remove_repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
     Words are compared as they are, and no window reaches over two
     documents. Null text has no words. Rows with equal doc_id are one
     document and take nothing from each other; a null doc_id counts as the
-    largest. Returns the other columns of `docs` and, in place of text,
+    largest. Windows are equal if 72 bits of hash are: among 10^13 different
+    ones, some ten thousand would be taken for repeated. Returns the other columns of `docs` and, in place of text,
     n_words, removed (maximal runs of word numbers as structs of start and
     stop) and kept (the remaining words, joined by one space). Columns
     already called like these are replaced.
@@ -153,7 +188,7 @@ def remove_repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
 
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", *ADDED)]
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_LAST))).alias("doc"), "text", F.struct(*others).alias("row"))
-    gone = repeated_windows(rows.select("doc", "text"), length).groupBy("doc").agg(F.collect_set("hash").alias("gone"))
+    gone = repeated_windows(rows.select("doc", "text"), length).groupBy("doc").agg(F.flatten(F.collect_list("gone")).alias("gone"))
     having = rows.join(gone, "doc", "left").select("row", "text", F.coalesce("gone", F.array().cast("array<long>")).alias("gone"))
     run = T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])
     schema = T.StructType([rows.schema["row"], T.StructField("n_words", T.LongType()), T.StructField("removed", T.ArrayType(run)), T.StructField("kept", T.StringType())])

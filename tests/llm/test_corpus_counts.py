@@ -113,7 +113,9 @@ def test_repeated_windows_equal_plain_version(spark, documents, odd_texts, monke
     rows = [(rng.choice([None, i, i, 7]), rng.choice([None, "", *[" ".join(rng.choices("a b c d é".split(), k=rng.randrange(60)))] * 9])) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert found(docs.repartition(1), 4) == plain_windows(rows, 4)
-    monkeypatch.setattr(windows, "_SLICE", 300)  # many slices a task
+    monkeypatch.setattr(windows, "_SLICE", 300)  # many portions a task, and many ranges
+    monkeypatch.setattr(windows, "PORTION", 700)
+    monkeypatch.setattr(windows, "RANGE", 500)
     assert found(docs.repartition(2), 4) == plain_windows(rows, 4)
     assert found(docs.limit(0), 4) == []
 
