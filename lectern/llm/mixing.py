@@ -128,13 +128,9 @@ def draw_mix(mixed: DataFrame) -> DataFrame:
     """The documents of a planned mix, one row for each copy taken, shuffled within their shards.
 
     Takes what `mix_sources` returns and gives the documents' own columns
-    and `shard`. A copy that is taken in part keeps its first words, with the
-    white space between them.
+    and `shard`. No text is cut: a copy of which the plan takes a part comes
+    whole if that is half of its words or more, and else not at all.
     """
     copies = mixed.select("*", F.posexplode("shards").alias("copy", "shard"))
-    words = F.least("size", F.col("taken") - F.col("copy") * F.col("size")).cast("int")
-    pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    indented = F.col("text").rlike(r"^[\x20\x09-\x0D]").cast("int")
-    cut = F.array_join(F.slice(pieces, 1, words + indented), "")
-    drawn = copies.withColumn("text", F.when(words < F.col("size"), cut).otherwise(F.col("text")))
+    drawn = copies.where(2 * (F.col("taken") - F.col("copy") * F.col("size")) >= F.col("size"))
     return drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id", "copy", "shard")).drop("size", *ADDED, "copy")

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from lectern.llm.tokens import text_encoder
 from lectern.llm.words import as_texts, slices
 from lectern.session import ensure_checkpoint_dir
 
+_PART = "_packing_part"
 _RANKS = 1 << 45  # more than the rows of any length; length * _RANKS + rank orders all pieces
 
 
@@ -118,10 +118,11 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     # Stored twice, narrow both times: range bounds come from a sample and must not encode again, and ranks need fixed partitions.
     stored = pieces.checkpoint()
     spread = F.xxhash64(F.monotonically_increasing_id())
-    ranked = stored.repartitionByRange(F.col("length").desc(), spread).sortWithinPartitions(F.col("length").desc()).checkpoint()
+    ranked = stored.repartitionByRange(F.col("length").desc(), spread).sortWithinPartitions(F.col("length").desc())
+    ranked = ranked.withColumn(_PART, F.spark_partition_id()).checkpoint()  # later steps may join or move partitions
 
     # A range partition holds neighbouring lengths: partitions plus `capacity` rows at most.
-    found = ranked.groupBy(F.spark_partition_id().alias("part"), "length").count().collect()
+    found = ranked.groupBy(_PART, "length").count().collect()
     total: dict[int, int] = defaultdict(int)
     first: dict[int, dict[int, int]] = defaultdict(dict)
     for part, length, count in sorted(found):
@@ -131,17 +132,17 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, runs = plan.value
-        seen = dict(starts.get(TaskContext.get().partitionId(), {}))
+        seen = {part: dict(lengths) for part, lengths in starts.items()}
         keys = runs[:, 0] * _RANKS + runs[:, 1]
         for batch in batches:
-            length = batch.column("length").to_numpy()
+            length, parts = batch.column("length").to_numpy(), batch.column(_PART).to_numpy()
             rank = np.empty(len(length), dtype=np.int64)
-            for value in np.unique(length).tolist():
-                rows = np.flatnonzero(length == value)
-                rank[rows] = seen[value] + np.arange(len(rows))
-                seen[value] += len(rows)
+            for part, value in np.unique(np.stack([parts, length]), axis=1).T.tolist():
+                rows = np.flatnonzero((length == value) & (parts == part))
+                rank[rows] = seen[part][value] + np.arange(len(rows))
+                seen[part][value] += len(rows)
             run = np.searchsorted(keys, length * _RANKS + rank, side="right") - 1
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(runs[run, 3] + rank - runs[run, 1]), pa.array(runs[run, 4])], [*batch.schema.names, "sequence_id", "offset"])
 
     schema = T.StructType([*ranked.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return ranked.mapInArrow(place, schema)
+    return ranked.mapInArrow(place, schema).drop(_PART)

@@ -135,12 +135,13 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Data
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document, with all its columns, of each near-duplicate group: the one with the smallest doc_id.
+    """One row, with all its columns, of each near-duplicate group: the one with the smallest doc_id.
 
-    Of rows that share that doc_id, one stays. Documents without a doc_id
-    can't be told apart and all stay.
+    Null ids come last. Rows that share a doc_id are told apart by their
+    texts, so each may belong to a group of its own; of equal rows one stays.
     """
-    firsts = simhash_groups(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = docs.join(firsts, "doc_id", "left_semi").select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), nth.alias("nth"))
-    return kept.where("nth = 1").select("row.*").unionByName(docs.where("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("text")).alias("doc_id")
+    firsts = simhash_groups(docs.select(key, "text"), shingle, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    nth = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
+    return rows.join(firsts, "key", "left_semi").withColumn("nth", nth).where("nth = 1").select("row.*")

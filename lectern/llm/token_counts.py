@@ -49,7 +49,7 @@ class ChunkedCounter:
             stop, width = start + chunk, overlap
             while True:
                 left = self.bounds(text, start, stop + width)
-                common = next((i for i in left if i >= stop and text[i] == " " and text[i - 1] not in (" ", SPACE_PIECE)), None)
+                common = next((i for i in left if stop <= i < len(text) - 1 and text[i] == " " and text[i - 1] not in (" ", SPACE_PIECE)), None)
                 if common is not None or stop + width >= len(text):
                     break
                 width *= 2

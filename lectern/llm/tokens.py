@@ -28,7 +28,8 @@ _KIND[ord("'")] = 0  # opens endings such as 's, which stay with it
 
 def _parts(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Lower-cased parts of the texts, and where each text's parts begin."""
-    data = LOWER[texts.data]
+    # A letter before a non-ASCII byte may be composed with it first, so it stays as it is.
+    data = np.where(np.append(texts.data[1:] < 0x80, True)[: len(texts.data)], LOWER[texts.data], texts.data)
     kind = _KIND[data]
     lead = np.flatnonzero(data[:-1] == 0xC3)  # accented Latin letters, but for the signs of multiplication and division
     lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]

@@ -27,8 +27,8 @@ BLOCK = 512
 
 
 def rotate(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Rotate rows by three rounds of random signs and Hadamard transforms; zeros fill up to a power of two."""
-    width = 1 << (x.shape[1] - 1).bit_length()
+    """Rotate rows by three rounds of random signs and Hadamard transforms; zeros fill up to a power of two from 2 on."""
+    width = 1 << max(1, (x.shape[1] - 1).bit_length())  # a single dimension has no next-best corner
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
     for _ in range(3):
         x = x * rng.choice([-1.0, 1.0], width)
@@ -50,7 +50,7 @@ def polytope_buckets(x: np.ndarray, tables: int, rotations: int, seed: int) -> n
         corners = []
         for _ in range(rotations):
             y = rotate(x, rng)
-            order = np.argpartition(-np.abs(y), 1, axis=1)[:, :2] if y.shape[1] > 1 else np.zeros((len(y), 2), np.int64)
+            order = np.argpartition(-np.abs(y), 1, axis=1)[:, :2]
             swap = np.abs(y[rows, order[:, 0]]) < np.abs(y[rows, order[:, 1]])
             order[swap] = order[swap][:, ::-1]
             corners.append(2 * order + (np.take_along_axis(y, order, axis=1) < 0))

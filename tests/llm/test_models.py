@@ -30,7 +30,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def test_cut_parts_encode_like_whole_texts(tokenizers):
     encoder = text_encoder(os.path.join(tokenizers, "word_bpe_49k.json"))
     rng = random.Random(4)
-    signs = ["'", "s", "'s", "a", "É", "é", "×", "1", "2", ".", " ", "\n", "_", "“", "́", "̸", "=", "ll", "'ll", "ß", "中", " ", "٣", "T"]
+    signs = ["'", "s", "'s", "a", "É", "é", "×", "1", "2", ".", " ", "\n", "_", "“", "́", "̈", "̸", "=", "ll", "'ll", "ß", "中", " ", "٣", "T"]
     texts = ["".join(rng.choice(signs) for _ in range(30)) for _ in range(400)] + [""]
     for rows in (texts, [*texts, "a <|endoftext|> b"]):
         ids, first = encoder.encode(as_texts(pa.array(rows)))
@@ -81,13 +81,28 @@ def test_length_without_room_is_refused(spark):
         pack(spark.createDataFrame([(9,)], "length long"), capacity=8).collect()
 
 
+def test_packed_partitions_may_move_later(spark):
+    pieces = spark.createDataFrame([(i, 1 + i % 7) for i in range(60)], "doc_id long, length long").repartition(5)
+
+    def gapless(rows) -> bool:
+        held = defaultdict(list)
+        for r in rows:
+            held[r.sequence_id].append((r.offset, r.length))
+        return all(sum(n for _, n in sorted(x)[:k]) == sorted(x)[k][0] for x in held.values() for k in range(len(x))) and sum(map(len, held.values())) == 60
+
+    packed = pack(pieces, capacity=10)
+    assert gapless(packed.coalesce(1).collect())
+    other = packed.select("*").where("doc_id < 0")
+    assert gapless(other.unionByName(packed).collect())
+
+
 def test_token_counts_match_whole_texts(documents, odd_texts, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     model = chunked_counter(path).model
     want = sorted(((i, len((t or "").encode()), n := len(model.encode(t or "")), n > 50) for i, t in odd_texts), key=str)
     for chunk in (1 << 16, 40):
         assert sorted(map(tuple, token_counts(documents, path, limit=50, chunk=chunk, overlap=3).collect()), key=str) == want
-    odd = ["a" * 500, " " * 500, "▁ x" * 200, " ▁x a▁ " * 200, "x\n y\t z " * 100]
+    odd = ["a" * 500, " " * 500, "▁ x" * 200, " ▁x a▁ " * 200, "x\n y\t z " * 100, "word " * 10, "word " * 11]
     assert chunked_counter(path).count(odd, 50, 3) == [len(model.encode(t)) for t in odd]
 
 
@@ -123,10 +138,12 @@ def test_mix_meets_targets(spark):
     assert {r.doc_id: r.taken for r in got} == {r.doc_id: r.taken for r in mix_sources(docs.repartition(7)).collect()}
     drawn = draw_mix(mixed)
     assert drawn.columns == ["doc_id", "source", "text", "shard"]
-    words = Counter()
+    whole = {r.doc_id: r.text for r in mixed.select("doc_id", "text").collect()}
+    copies = Counter()
     for r in drawn.collect():
-        words[r.doc_id] += len(WORD.findall(r.text))
-    assert words == Counter({r.doc_id: r.taken for r in got if r.taken})
+        assert r.text == whole[r.doc_id]
+        copies[r.doc_id] += 1
+    assert copies == Counter({r.doc_id: (2 * r.taken + r.size) // (2 * r.size) for r in got if 2 * r.taken >= r.size > 0})
 
 
 def test_mix_of_odd_and_no_rows(documents):
@@ -248,3 +265,8 @@ def test_folds_follow_the_id(spark):
 
     got = spark.range(50).select(F.col("id").alias("doc_id")).select("doc_id", id_remainder(10).alias("r")).collect()
     assert all(r.r == zlib.crc32(str(r.doc_id).encode()) % 10 for r in got)
+
+
+def test_vectors_of_one_dimension(spark):
+    vectors = spark.createDataFrame([(1, [1.0], 0), (2, [2.0], 0), (3, [-1.0], 0)], "vec_id long, embedding array<double>, label int")
+    assert sorted(tuple(r) for r in vector_groups(vectors).collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]

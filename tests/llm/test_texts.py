@@ -120,6 +120,13 @@ def test_one_document_of_each_group_stays(documents):
     assert ids == [-1, 1, 4, 5, 7, 8, 9, 10, 11, 12]
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    a, b = "one two three four five six", "seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(5, a), (5, b), (3, b), (None, a), (None, "quite another text stands here now")], "doc_id long, text string")
+    kept = {(r.doc_id, r.text) for r in keep_one_of_each(docs).collect()}
+    assert kept == {(5, a), (3, b), (None, "quite another text stands here now")}
+
+
 def test_suffix_sort_matches_sorted_strings():
     rng = random.Random(3)
     for _ in range(100):
