@@ -20,6 +20,17 @@ from lectern.session import new_output_dir
 from lectern.sources.tables import read_table
 
 
+def with_own_columns(docs: DataFrame) -> DataFrame:
+    """doc_id, source, text, and all columns as `own`, so that none clashes with what an operator adds."""
+    return docs.select("doc_id", "source", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own"))
+
+
+def with_new_texts(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` with the texts of `found` and their lengths."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*(new.get(c, F.col(f"own.`{c}`")).alias(c) for c in docs.columns))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are short or repeat themselves."""
     return keep_varied(docs)
@@ -32,14 +43,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut what documents share, from 200 bytes on; those with no word left go."""
-    found = remove_repeated(docs, characters=True).withColumn("text", F.col("kept").cast("string"))
-    return found.where(word_count() > 0).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = remove_repeated(with_own_columns(docs), characters=True).withColumn("text", F.col("kept").cast("string"))
+    return with_new_texts(found.where(word_count() > 0), docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Mix the sources to their weights; a document has a row for each copy taken."""
-    drawn = draw_mix(mix_sources(docs.withColumn("size", word_count())))
-    return drawn.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return with_new_texts(draw_mix(mix_sources(with_own_columns(docs).withColumn("size", word_count()))), docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
