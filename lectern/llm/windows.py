@@ -94,7 +94,7 @@ def _by_doc(doc: np.ndarray, h: np.ndarray) -> tuple[pa.Array, pa.Array]:
 
 
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """(doc, gone): hashes of the windows of texts (doc, text) that also start in a text with a smaller doc."""
+    """(doc, hash) of the windows of texts (doc, text) that also start in a text with a smaller doc."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = np.uint64(min(1 << 30, math.ceil(size / RANGE) or 1))
     names = ["range", "run", "doc", "gone"]
@@ -131,15 +131,18 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         runs = [read_run(r) for r in table.column("run").drop_null().to_pylist()]
-        settled = table.select(["doc", "gone"]).drop_null()
+        settled = table.select(["doc", "gone"]).drop_null().combine_chunks()
+        gone = settled.column("gone").combine_chunks()
+        found = pa.table([settled.column("doc").take(pc.list_parent_indices(gone)), gone.flatten()], names=["doc", "hash"])
         if not runs:
-            return settled
+            return found
         h, check, doc = (np.concatenate(x) for x in zip(*runs, strict=True))
         _, later = first_and_later(h, check, doc)
-        return pa.concat_tables([settled, pa.table(_by_doc(doc[later], h[later]), names=["doc", "gone"]).cast(settled.schema)])
+        later = later[np.argsort(doc[later], kind="stable")]
+        return pa.concat_tables([found, pa.table([doc[later], h[later].view(np.int64)], schema=found.schema)])
 
     runs = texts.mapInArrow(sort, "range int, run binary, doc long, gone array<long>")
-    return runs.groupBy("range").applyInArrow(compare, "doc long, gone array<long>")
+    return runs.groupBy("range").applyInArrow(compare, "doc long, hash long")
 
 
 def remove_repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -188,7 +191,8 @@ def remove_repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
 
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", *ADDED)]
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_LAST))).alias("doc"), "text", F.struct(*others).alias("row"))
-    gone = repeated_windows(rows.select("doc", "text"), length).groupBy("doc").agg(F.flatten(F.collect_list("gone")).alias("gone"))
+    # Lists are made after the shuffle: before it, each document would have one in every range.
+    gone = repeated_windows(rows.select("doc", "text"), length).repartition("doc").groupBy("doc").agg(F.collect_list("hash").alias("gone"))
     having = rows.join(gone, "doc", "left").select("row", "text", F.coalesce("gone", F.array().cast("array<long>")).alias("gone"))
     run = T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])
     schema = T.StructType([rows.schema["row"], T.StructField("n_words", T.LongType()), T.StructField("removed", T.ArrayType(run)), T.StructField("kept", T.StringType())])
