@@ -32,6 +32,17 @@ def new_output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "lectern", *parts, uuid.uuid4().hex])
 
 
+def kept_output_dir(spark: SparkSession, name: str, root: str, *tables: str) -> str:
+    """The folder of job `name` on these tables of `root`: the same for every run until one of them is written anew."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
+        files = path.getFileSystem(conf)
+        state.append(f"{table} {files.getContentSummary(path).getLength()} {files.getFileStatus(path).getModificationTime()}")
+    return f"{_output_place(spark, name, root)}/{hashlib.sha256(' '.join(state).encode()).hexdigest()[:16]}"
+
+
 def replace_output(spark: SparkSession, name: str, root: str, write: Callable[[str], None]) -> str:
     """Let `write` fill a new folder, then make it the current output of job `name` on the tables in `root`.
 
