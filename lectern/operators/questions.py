@@ -53,3 +53,17 @@ def context_overlap(questions: DataFrame, hits: DataFrame) -> DataFrame:
     shared = passages.groupBy("key").agg(F.sum(F.col("in_app") * F.col("in_batch")).alias("shared"))
     mean = F.coalesce("shared", F.lit(0)) / (F.col("app_questions") * F.col("batch_questions"))
     return asked.join(shared, "key", "left").select("key", "app_questions", "batch_questions", mean.alias("mean_shared"))
+
+
+def question_groups(questions: DataFrame) -> DataFrame:
+    """(question_id, source_question_id): the question whose answer a group of repeated questions shares.
+
+    `questions` holds question_id, question, asked_at and `eligible` (it can
+    be searched). Questions equal apart from case and whitespace form a
+    group; blank ones are left out. The source is the first asked eligible
+    member (ties: smallest question_id), or the first of all if none is.
+    """
+    keyed = questions.withColumn("key", normalize_key("question")).where("key is not null and key != ''")
+    first = F.min(F.struct((~F.col("eligible")).alias("last"), "asked_at", "question_id"))
+    sources = keyed.groupBy("key").agg(first.alias("first")).select("key", F.col("first.question_id").alias("source_question_id"))
+    return keyed.select("key", "question_id").join(sources, "key").select("question_id", "source_question_id")

@@ -7,6 +7,7 @@ endpoints that the session names in `spark.lectern.model.<role>.baseUrl`,
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,12 @@ from lectern.operators import context as ctx
 from lectern.operators import inference as inf
 from lectern.operators import scoring
 from lectern.operators import search
+from lectern.operators.questions import question_groups
 from lectern.plans import calls as call_jobs
 from lectern.plans import retrieval
-from lectern.session import ensure_checkpoint_dir, new_output_dir
+from lectern.session import ensure_checkpoint_dir, kept_output_dir, new_output_dir, replace_output
 from lectern.sources.files import write_jsonl
+from lectern.sources.schemas import ARMS
 from lectern.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -31,6 +34,7 @@ MAX_TOKENS = 512
 TEMPERATURE = 0.7
 # The batch run pauses about two seconds per question, i.e. four calls.
 BATCH_CALLS_PER_SECOND = 2.0
+PACED_TASKS = 4
 
 
 def configured_models(spark: SparkSession) -> inf.Models:
@@ -73,33 +77,103 @@ def judge_answers(spark: SparkSession, root: str, models: inf.Models | None = No
     return out.select("question_id", "arm", "model", F.col("reply").alias("verdict"), "error")
 
 
-def rate_limited_calls(spark: SparkSession, root: str, models: inf.Models | None = None, calls_per_second: float = BATCH_CALLS_PER_SECOND) -> DataFrame:
-    """Make every call that the log still owes at `calls_per_second` overall.
+def _owed_calls(spark: SparkSession, root: str, path: str, models: inf.Models, calls_per_second: float | None = None) -> DataFrame:
+    """Make every call that the log still owes, answers before verdicts, and store the replies at `path`.
 
-    Answers go to the answering model, each stage in 4 tasks that keep to a
-    quarter of the rate. Verdicts follow, on logged and new answers alike. A
-    question without a retrieved context has an empty one.
+    Verdicts are asked for logged and new answers alike; one whose answer
+    failed waits for the next run. A question without text or retrieved
+    context has an empty one. Returns the stored replies.
     """
-    models = models or configured_models(spark)
     logged = read_table(spark, root, "model_calls")
     ensure_checkpoint_dir(spark)
     todo = call_ops.resume_model_calls(logged).checkpoint()
-    path = new_output_dir(spark, "paced_calls")
     questions = read_table(spark, root, "questions").select("question_id", "question")
     contexts = retrieval.retrieve_contexts(spark, root).select("question_id", "context")
     asked = todo.select("question_id").distinct().join(questions, "question_id", "left").join(contexts, "question_id", "left")
     asked = asked.withColumn("context", F.coalesce("context", F.lit(""))).checkpoint()
+    tasks = min(PACED_TASKS, spark.sparkContext.defaultParallelism) if calls_per_second else None
 
     def call(stage: str, prompts: DataFrame, model: inf.LanguageModel, **options) -> DataFrame:
-        owed = todo.where(F.col("stage") == stage).join(prompts, ["question_id", "arm"])
-        inf.call_model(owed, "prompt", model, on_error="inline", calls_per_second=calls_per_second, tasks=4, **options).write.parquet(f"{path}/{stage}")
-        return spark.read.parquet(f"{path}/{stage}")
+        owed = todo.where(F.col("stage") == stage).join(prompts, ["question_id", "arm"]).select(*call_ops.ITEM, "prompt")
+        run = lambda rows: inf.call_model(rows, "prompt", model, calls_per_second=calls_per_second, tasks=tasks, **options)
+        return inf.resume_calls(spark, owed, list(call_ops.ITEM), f"{path}/{stage}", run, tasks)
 
     answers = call("answer", ctx.expand_arms(asked), models.answer, max_tokens=MAX_TOKENS, temperature=TEMPERATURE)
     known = call_ops.latest_replies(logged).where(F.col("stage") == "answer").select("question_id", "arm", "reply")
-    judged = known.unionByName(answers.select("question_id", "arm", "reply")).withColumnRenamed("reply", "answer").join(asked, "question_id")
-    verdicts = call("judge", ctx.judge_requests(judged), models.judge, temperature=None, error_prefix="Evaluation error: ")
-    return answers.unionByName(verdicts).select("question_id", "arm", "stage", "model", "started_at", "finished_at", "reply", "error")
+    judged = known.unionByName(answers.where("reply is not null").select("question_id", "arm", "reply"))
+    judged = judged.withColumnRenamed("reply", "answer").join(asked, "question_id")
+    return answers.unionByName(call("judge", ctx.judge_requests(judged), models.judge, temperature=None))
+
+
+def _calls_place(spark: SparkSession, root: str, name: str, models: inf.Models, *tables: str) -> str:
+    """Where a job keeps its replies: the same place until a table or a model changes."""
+    return f"{kept_output_dir(spark, name, root, *tables)}/{models.answer.name}/{models.judge.name}".replace(":", "-")
+
+
+def rate_limited_calls(
+    spark: SparkSession, root: str, models: inf.Models | None = None, calls_per_second: float = BATCH_CALLS_PER_SECOND, path: str | None = None
+) -> DataFrame:
+    """Make every call that the log still owes at `calls_per_second` overall; a restart goes on where the last run stopped."""
+    models = models or configured_models(spark)
+    path = path or _calls_place(spark, root, "paced_calls", models, "model_calls", "questions", "points", "collections")
+    replies = _owed_calls(spark, root, path, models, calls_per_second)
+    return replies.select("question_id", "arm", "stage", "model", "started_at", "finished_at", "reply", "error")
+
+
+def continue_evaluation(spark: SparkSession, root: str, models: inf.Models | None = None, path: str | None = None) -> DataFrame:
+    """Complete a stopped evaluation: logged replies are reused, owed calls made, and the report and its scores saved.
+
+    One row for each question, arm and stage. New replies are stored at
+    `path` as they come, by default in a place of their own for these tables
+    and models, so a restart repeats none. A failed call leaves a null reply
+    and stays owed.
+    """
+    models = models or configured_models(spark)
+    path = path or _calls_place(spark, root, "evaluation", models, "model_calls", "questions", "points", "collections")
+    logged = read_table(spark, root, "model_calls")
+    items, reused = call_ops.work_items(logged), call_ops.latest_replies(logged).select(*call_ops.ITEM, F.col("reply").alias("logged"))
+    made = None if call_ops.resume_model_calls(logged).isEmpty() else _owed_calls(spark, root, path, models)
+    found = items.join(reused, list(call_ops.ITEM), "left")
+    if made is None:
+        found = found.withColumn("reply", F.lit(None).cast("string"))
+    else:
+        found = found.join(made.select(*call_ops.ITEM, "reply"), list(call_ops.ITEM), "left")
+        log.info("calls made or kept from earlier runs: %d", made.count())
+    found = found.select(*call_ops.ITEM, F.col("logged").isNotNull().alias("reused"), F.coalesce("logged", "reply").alias("reply")).checkpoint()
+    questions = read_table(spark, root, "questions")
+    replace_output(spark, "evaluation_report", root, lambda out: save_evaluation(found.where("reply is not null"), questions, out))
+    return found
+
+
+def shared_answers(spark: SparkSession, root: str, models: inf.Models | None = None, path: str | None = None) -> DataFrame:
+    """Answer each group of repeated questions once in both arms and give every member the replies.
+
+    Groups span both question tables. Replies are stored at `path` (as in
+    `continue_evaluation`); next to them, `savings` tells per run the calls
+    made and those saved against one call for each question and arm.
+    """
+    models = models or configured_models(spark)
+    path = path or _calls_place(spark, root, "shared_answers", models, "questions", "repeat_questions", "points", "collections")
+    manifest, questions, points = retrieval._setup(spark, root)
+    ensure_checkpoint_dir(spark)
+    more = read_table(spark, root, "repeat_questions").join(questions.select("question_id"), "question_id", "left_anti")
+    asked = search.question_status(questions.unionByName(more), manifest).withColumn("eligible", F.col("reason").isNull())
+    members = question_groups(asked.select("question_id", "question", "asked_at", "eligible")).checkpoint()
+    sources = asked.join(members.select(F.col("source_question_id").alias("question_id")).distinct(), "question_id").drop("reason", "eligible").checkpoint()
+    hits = search.attach_payload(retrieval._knn(manifest, sources, points), points)
+    contexts = ctx.attach_context(sources.select("question_id", "question"), ctx.build_context(hits, retrieval.BATCH_CONTEXT_CHARS))
+
+    def answer(rows: DataFrame) -> DataFrame:
+        return inf.generate(rows, models.answer, max_tokens=MAX_TOKENS, temperature=TEMPERATURE)
+
+    began = F.lit(datetime.datetime.now(datetime.timezone.utc))
+    replies = inf.resume_calls(spark, ctx.expand_arms(contexts), ["question_id", "arm"], f"{path}/replies", answer)
+    made = replies.where(F.col("started_at") >= began).count()
+    asked_for = len(ARMS) * members.count()
+    spark.createDataFrame([(datetime.datetime.now(datetime.timezone.utc), made, asked_for - made)], "at timestamp, calls_made long, calls_saved long").coalesce(1).write.mode("append").parquet(f"{path}/savings")
+    log.info("calls made: %d, saved: %d", made, asked_for - made)
+    replies = replies.select(F.col("question_id").alias("source_question_id"), "arm", "reply")
+    return members.join(replies, "source_question_id").select("question_id", "arm", "source_question_id", "reply")
 
 
 def _answer_and_judge(spark: SparkSession, with_context: DataFrame, out: str, models: inf.Models) -> DataFrame:
@@ -157,6 +231,16 @@ def answer_questions(spark: SparkSession, root: str, models: inf.Models | None =
     )
 
 
+def save_evaluation(replies: DataFrame, questions: DataFrame, out: str) -> None:
+    """Write the report by question_id, and the scores by metric and by question, to the new folder `out`."""
+    write_jsonl(call_ops.build_report(replies, questions).orderBy("question_id"), f"{out}/report")
+    keys = ("question_id",)
+    verdicts = replies.where(F.col("stage") == "judge").select("question_id", "arm", F.col("reply").alias("evaluation"))
+    collected = scoring.collect_scores(scoring.extract_scores(verdicts, keys), keys)
+    scoring.scores_by_metric(collected).write.parquet(f"{out}/scores_by_metric")
+    scoring.metric_by_arm(collected, keys).write.parquet(f"{out}/scores_by_question")
+
+
 def evaluate_questions(spark: SparkSession, root: str, models: inf.Models | None = None) -> DataFrame:
     """Batch evaluation of every eligible question: nested report saved as JSON lines.
 
@@ -170,13 +254,7 @@ def evaluate_questions(spark: SparkSession, root: str, models: inf.Models | None
     replies = results.select(
         "question_id", "arm", F.lit("answer").alias("stage"), F.col("answer").alias("reply")
     ).unionByName(results.select("question_id", "arm", F.lit("judge").alias("stage"), F.col("verdict").alias("reply")))
-    report = call_ops.build_report(replies, contexts)
-    write_jsonl(report.orderBy("question_id"), f"{out}/report", "overwrite")
-    keys = ("question_id",)
-    verdicts = results.select("question_id", "arm", F.col("verdict").alias("evaluation"))
-    collected = scoring.collect_scores(scoring.extract_scores(verdicts, keys), keys)
-    scoring.scores_by_metric(collected).write.mode("overwrite").parquet(f"{out}/scores_by_metric")
-    scoring.metric_by_arm(collected, keys).write.mode("overwrite").parquet(f"{out}/scores_by_question")
+    save_evaluation(replies, contexts, out)
     schema = (
         "question_id bigint, question string, no_context struct<answer:string,evaluation:string>, "
         "with_context struct<answer:string,evaluation:string>"

@@ -18,7 +18,7 @@ from lectern.operators import collection as coll
 from lectern.operators.inference import Models
 from lectern.operators.papers import chunk_documents, filter_category
 from lectern.plans import ann, answering, calls, papers, reports, retrieval, streams, vectors
-from lectern.session import current_output, replace_output
+from lectern.session import current_output, new_output_dir, replace_output
 from lectern.sources.tables import read_table
 
 # The fake models below run on Python workers, which cannot import this file.
@@ -225,7 +225,7 @@ def test_question_page_and_evaluation_hold_both_arms(spark, data_root):
 
 def test_owed_calls_keep_to_the_rate_and_go_to_their_model(spark, data_root):
     root = _folder(data_root, "sf0.001")
-    rows = answering.rate_limited_calls(spark, root, FAKES, calls_per_second=40.0).collect()
+    rows = answering.rate_limited_calls(spark, root, FAKES, calls_per_second=40.0, path=new_output_dir(spark, "test_paced")).collect()
     owed = {(r["question_id"], r["arm"], r["stage"]) for r in calls.resume_model_calls(spark, root).collect()}
     assert rows and {(r["question_id"], r["arm"], r["stage"]) for r in rows} == owed and len(rows) == len(owed)
     assert all(r["model"] == {"answer": "echo", "judge": "strict"}[r["stage"]] for r in rows)
@@ -233,7 +233,7 @@ def test_owed_calls_keep_to_the_rate_and_go_to_their_model(spark, data_root):
 
 def test_every_owed_call_is_made(spark, data_root):
     root = _folder(data_root, "sf0.1")
-    rows = answering.rate_limited_calls(spark, root, FAKES, calls_per_second=40.0).collect()
+    rows = answering.rate_limited_calls(spark, root, FAKES, calls_per_second=40.0, path=new_output_dir(spark, "test_paced")).collect()
     owed = [(r["question_id"], r["arm"], r["stage"]) for r in calls.resume_model_calls(spark, root).collect()]
     assert sorted((r["question_id"], r["arm"], r["stage"]) for r in rows) == sorted(owed)
 
