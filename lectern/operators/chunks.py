@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,31 @@ def duplicate_chunks(chunks: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("papers"), F.sum("n").alias("rows"))
         .filter(F.col("papers") >= 2)
     )
+
+
+def summarize_loads(points: DataFrame) -> DataFrame:
+    """One mergeable summary per load: all points of a collection loaded on the same UTC day.
+
+    `texts` is a HyperLogLog sketch of the distinct chunks (standard error
+    under 1 %), `lengths` a KLL sketch of their lengths in code points (rank
+    error under half a percent). Both have a fixed size, whatever the load's.
+    """
+    day = F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone())).alias("day")
+    chunk = F.col("payload.chunk")
+    return points.select("collection", day, chunk.alias("chunk")).groupBy("collection", "day").agg(
+        F.count(F.lit(1)).alias("points"), F.hll_sketch_agg("chunk", F.lit(14)).alias("texts"), F.kll_sketch_agg_bigint(F.length("chunk").cast("long"), F.lit(1000)).alias("lengths")
+    )
+
+
+def growth(loads: DataFrame) -> DataFrame:
+    """What each collection held after every load, from the summaries alone (one row for each load)."""
+    so_far = Window.partitionBy("collection").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    merged = loads.select(
+        "collection", "day", "points",
+        F.sum("points").over(so_far).alias("total_points"),
+        F.hll_sketch_estimate(F.hll_union_agg("texts").over(so_far)).alias("distinct_chunks"),
+        F.kll_merge_agg_bigint("lengths").over(so_far).alias("lengths"),
+    )
+    some = F.kll_sketch_get_n_bigint("lengths") > 0
+    quantiles = [F.when(some, F.kll_sketch_get_quantile_bigint("lengths", F.lit(q))).cast("int").alias(name) for q, name in ((0.5, "p50_chars"), (0.99, "p99_chars"))]
+    return merged.select("collection", "day", "points", "total_points", "distinct_chunks", *quantiles)

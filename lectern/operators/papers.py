@@ -80,12 +80,12 @@ def chunk_documents(
     return exploded.filter(F.col("chunk").isNotNull()).select(*cols, "chunk", F.col("chunk_idx").cast("int"))
 
 
-def latest_papers(papers: DataFrame) -> DataFrame:
-    """One current record per paper id.
+def latest_papers(papers: DataFrame, columns: tuple[str, ...] = tuple(PAPER_COLUMNS)) -> DataFrame:
+    """One current record per paper id, with the given columns; others are neither read nor shuffled.
 
     The record with the most versions wins; ties go to the greatest
     update_date (null and empty lowest), then the greatest title, then
-    abstract, then the whole record, so the choice is deterministic. A
+    abstract, then the columns asked for. A
     single `max` over a struct is a partially aggregated reduction: each
     task keeps one record per id before the shuffle, so a hot id costs no
     more than a cold one.
@@ -95,10 +95,25 @@ def latest_papers(papers: DataFrame) -> DataFrame:
         F.coalesce(F.col("update_date"), F.lit("")).alias("_ud"),
         F.col("title").alias("_t"),
         F.col("abstract").alias("_a"),
-        *PAPER_COLUMNS,
+        *columns,
     )
     best = papers.groupBy("id").agg(F.max(ranked).alias("r"))
-    return best.select(*[F.col("r")[c].alias(c) for c in PAPER_COLUMNS])
+    return best.select(*[F.col("r")[c].alias(c) for c in columns])
+
+
+def paper_contents(papers: DataFrame, category: str = "cs.AI") -> DataFrame:
+    """Every record with its rank among its paper's records and the distinct chunks that it gives.
+
+    Returns id, n_versions, update_date, title, abstract (the order in which
+    `latest_papers` compares) and chunks, each with the cleaned title and
+    authors and the year; none for papers outside of `category`.
+    """
+    kept = F.coalesce(F.col("categories").contains(category), F.lit(False))
+    sentences = F.when(kept, split_sentences(clean_text("abstract"))).otherwise(F.array().cast("array<string>"))
+    meta = F.struct(clean_text("title").alias("title"), clean_text("authors").alias("authors"), year_of("update_date").alias("year"))
+    rank = [F.size(F.coalesce("versions", F.array())).alias("n_versions"), F.coalesce("update_date", F.lit("")).alias("update_date"), "title", "abstract"]
+    once = papers.select("id", *rank, _materialized(F.struct(meta.alias("meta"), sentences.alias("sentences")), "_m"))
+    return once.select("id", "n_versions", "update_date", "title", "abstract", "_m.meta", F.array_distinct(chunk_texts("_m.sentences")).alias("chunks"))
 
 
 def category_codes(papers: DataFrame) -> DataFrame:

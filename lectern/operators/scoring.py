@@ -34,6 +34,15 @@ def digit_value(d: Column) -> Column:
     return F.when((cp >= 48) & (cp <= 57), cp - 48).otherwise(cp - zero).cast("int")
 
 
+def score_lines(evaluation: str) -> Column:
+    """array<struct<metric, score>> of a verdict's score lines in order, by the rules of `extract_scores`."""
+    lines = F.transform(F.split(evaluation, LINE_BREAK), strip_ws)
+    matched = F.filter(lines, lambda line: line.rlike(SCORE_LINE))
+    return F.transform(
+        matched, lambda line: F.struct(F.regexp_extract(line, SCORE_LINE, 1).alias("metric"), digit_value(F.regexp_extract(line, SCORE_LINE, 2)).alias("score"))
+    )
+
+
 def report_verdicts(reports: DataFrame, keys: tuple[str, ...] = ("run_id", "position")) -> DataFrame:
     """One row per report and arm with the arm's evaluation (null when missing)."""
     arms = F.array(

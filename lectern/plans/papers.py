@@ -107,18 +107,18 @@ def merge_paper_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current papers per category code with the taxonomy name."""
-    latest = ops.latest_papers(read_table(spark, root, "papers"))
+    latest = ops.latest_papers(read_table(spark, root, "papers"), ("id", "categories"))
     return ops.category_counts(latest, read_table(spark, root, "taxonomy"))
 
 
 def papers_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Current papers per derived year, and how many are cs.AI."""
-    return ops.papers_per_year(ops.latest_papers(read_table(spark, root, "papers")))
+    return ops.papers_per_year(ops.latest_papers(read_table(spark, root, "papers"), ("id", "update_date", "categories")))
 
 
 def top_submitters(spark: SparkSession, root: str) -> DataFrame:
     """The ten submitters with the most current papers."""
-    return ops.top_submitters(ops.latest_papers(read_table(spark, root, "papers")))
+    return ops.top_submitters(ops.latest_papers(read_table(spark, root, "papers"), ("id", "submitter")))
 
 
 def chunk_stats(spark: SparkSession, root: str) -> DataFrame:

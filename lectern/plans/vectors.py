@@ -3,7 +3,9 @@ embedding, and the offline indexing flow with the hashing encoder."""
 
 from __future__ import annotations
 
+import datetime
 import logging
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from lectern.operators import collection as coll
 from lectern.operators import embedding as emb
 from lectern.operators import papers as paper_ops
 from lectern.operators import search
-from lectern.session import ensure_checkpoint_dir, new_output_dir, replace_output, spread
+from lectern.session import ensure_checkpoint_dir, kept_output_dir, new_output_dir, path_exists, replace_output, spread
 from lectern.sources.schemas import CONTENT_FIELDS
 from lectern.sources.tables import read_table
 
@@ -167,6 +169,25 @@ def approx_distinct_chunks(spark: SparkSession, root: str) -> DataFrame:
     return chunk_ops.approx_distinct_chunks(_chunk_vectors(spark, root))
 
 
+def collection_growth(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """How each collection grew load by load, from summaries stored at `path`.
+
+    A run reads the points from the last stored day on, which may have been
+    incomplete, and appends their summaries; earlier loads are not read
+    again. By default the summaries have a place of their own for this table.
+    """
+    path = path or kept_output_dir(spark, "load_summaries", root, "points")
+    points, now = read_table(spark, root, "points"), F.lit(time.time_ns()).alias("at")
+    if path_exists(spark, path):
+        last = spark.read.parquet(path).agg(F.max("day")).first()[0]
+        if last:
+            points = points.where(F.col("loaded_at") >= F.lit(datetime.datetime.combine(last, datetime.time(), datetime.timezone.utc)))
+    chunk_ops.summarize_loads(points).select("*", now).write.mode("append").parquet(path)
+    stored = spark.read.parquet(path)
+    latest = stored.groupBy("collection", "day").agg(F.max_by(F.struct("points", "texts", "lengths"), "at").alias("load"))
+    return chunk_ops.growth(latest.select("collection", "day", "load.*"))
+
+
 def _chunks_to_embed(spark: SparkSession, root: str) -> DataFrame:
     text = strip_ws("chunk")
     rows = spread(_chunk_vectors(spark, root)).select(*[c for c in CONTENT_FIELDS if c != "chunk"], text.alias("chunk"))

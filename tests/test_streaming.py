@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
-from lectern.operators.papers import chunk_documents, filter_category
+import datetime
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from lectern.operators.chunks import growth, summarize_loads
+from lectern.operators.papers import chunk_documents, filter_category, latest_papers
+from lectern.plans import calls as call_jobs
+from lectern.plans import vectors
 from lectern.session import new_output_dir
 from lectern.sources.schemas import MODEL_CALLS, PAPERS
+from lectern.sources.tables import read_table
 from lectern.streaming import jobs
 
 A = "Sparse models scale to large corpora."
@@ -46,3 +56,78 @@ def test_outcome_stream_counts_late_rows_once(spark):
     jobs.start_outcome_stream(stream(), f"{out}/sink", f"{out}/ckpt").awaitTermination()
     got = sorted((r["window_start"], r["calls"], r["ok"], r["failed"]) for r in jobs.read_outcomes(spark, f"{out}/sink").collect())
     assert got == [(dt.datetime(2026, 1, 20, 12, 0), 1, 0, 1), (dt.datetime(2026, 3, 1, 12, 0), 3, 2, 1)]
+
+
+def arriving(spark, table, folder: str, seed: int, parts: int = 3):
+    """Yield after each of `parts` files is written to `folder`; rows are dealt by `seed`, some to two files."""
+    dealt = F.pmod(F.xxhash64(F.struct("*"), F.lit(seed)), F.lit(parts))
+    for part in range(parts):
+        again = F.pmod(dealt + 1, F.lit(parts)) == part
+        rows = table.where((dealt == part) | again & (F.pmod(F.xxhash64(F.struct("*")), F.lit(10)) == 0))
+        rows.coalesce(1).write.parquet(f"{folder}/file{part}")
+        yield part
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_score_board_equals_a_full_recount(spark, data_root, seed):
+    root, out = os.path.join(data_root, "sf0.1"), new_output_dir(spark, "test_scores")
+    for _ in arriving(spark, read_table(spark, root, "model_calls"), f"{out}/in", seed):
+        stream = jobs.file_stream(spark, f"{out}/in/*", MODEL_CALLS, "*.parquet", files_per_batch=1)
+        jobs.start_score_stream(stream, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
+    want = call_jobs.log_scores(spark, root).groupBy("metric", "arm").agg(F.count("*").alias("verdicts"), F.avg("score").alias("mean_score"))
+    board = {(r["metric"], r["arm"], r["verdicts"]): r["mean_score"] for r in jobs.read_scores(spark, f"{out}/sink").collect()}
+    assert board == {(r["metric"], r["arm"], r["verdicts"]): pytest.approx(r["mean_score"]) for r in want.collect()}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_paper_index_follows_arriving_records(spark, data_root, seed):
+    root, out = os.path.join(data_root, "sf0.01"), new_output_dir(spark, "test_index_stream")
+    fields = ["id", "title", "authors", "year", "chunk"]
+    papers = read_table(spark, root, "papers").withColumn("title", F.when(F.length("title") % 9 > 0, F.col("title")))
+    seen: dict[str, tuple] = {}
+    for part in arriving(spark, papers, f"{out}/in", seed):
+        stream = jobs.file_stream(spark, f"{out}/in/*", PAPERS, "*.parquet", files_per_batch=1)
+        jobs.start_index_stream(stream, f"{out}/sink", f"{out}/checkpoint", dim=16).awaitTermination()
+        so_far = spark.read.schema(PAPERS).parquet(*(f"{out}/in/file{i}" for i in range(part + 1)))
+        want = chunk_documents(filter_category(latest_papers(so_far))).select(*fields).distinct()
+        points = {r["point_id"]: tuple(r[f] for f in fields) for r in jobs.read_indexed(spark, f"{out}/sink").collect()}
+        assert sorted(points.values(), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+        assert all(seen[p] == content for p, content in points.items() if p in seen)
+        seen |= points
+    assert len(seen) > len(points)  # some contents were replaced on the way
+
+
+def test_growth_adds_a_load_without_reading_earlier_points(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    points = read_table(spark, root, "points")
+    rows = points.select("collection", F.to_date("loaded_at").alias("day"), "payload.chunk").collect()
+    found = {(r["collection"], r["day"]): r for r in vectors.collection_growth(spark, root, new_output_dir(spark, "test_growth")).collect()}
+    assert set(found) == {(r["collection"], r["day"]) for r in rows}
+    for (collection, day), r in found.items():
+        texts = [x["chunk"] for x in rows if x["collection"] == collection and x["day"] <= day]
+        lengths = sorted(len(t) for t in texts if t is not None)
+        assert r["total_points"] == len(texts)
+        assert abs(r["distinct_chunks"] - len({t for t in texts if t is not None})) <= 0.05 * len(texts)
+        for q, value in ((0.5, r["p50_chars"]), (0.99, r["p99_chars"])):
+            assert value in lengths and sum(x < value for x in lengths) <= (q + 0.01) * len(lengths) and sum(x <= value for x in lengths) >= (q - 0.01) * len(lengths)
+    # The summaries of two halves of the time give what those of the whole give.
+    middle = F.lit(datetime.datetime(2026, 4, 1))
+    parts = summarize_loads(points.where(F.col("loaded_at") < middle)).unionByName(summarize_loads(points.where(F.col("loaded_at") >= middle)))
+    assert {(r["collection"], r["day"]): r["total_points"] for r in growth(parts).collect()} == {k: r["total_points"] for k, r in found.items()}
+
+
+def test_later_loads_are_appended_to_stored_summaries(spark, tmp_path):
+    def load(day: int, texts: list[str | None]):
+        at = datetime.datetime(2026, 1, day, 12)
+        rows = [(f"{day}-{i}", "c", [1.0], ("1", "t", "a", "y", t), at) for i, t in enumerate(texts)]
+        schema = "point_id string, collection string, vector array<float>, payload struct<id:string,title:string,authors:string,year:string,chunk:string>, loaded_at timestamp"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/points.parquet")
+
+    stored = new_output_dir(spark, "test_growth")
+    run = lambda: [tuple(r)[2:] for r in vectors.collection_growth(spark, str(tmp_path), stored).orderBy("day").collect()]
+    load(1, [None])
+    assert run() == [(1, 1, 0, None, None)]
+    load(1, ["aa", "aa"])  # the last day was not over
+    load(2, ["b", "dddd", "dddd"])
+    assert run() == [(3, 3, 1, 2, 2), (3, 6, 3, 2, 4)]
+    assert run() == [(3, 3, 1, 2, 2), (3, 6, 3, 2, 4)]
