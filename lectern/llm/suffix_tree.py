@@ -36,6 +36,36 @@ SHARED_BY = 256
 SMOOTHING = 4.0  # symbols' worth of the shorter context's distribution
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in order, and how often each occurs; plain sorting is several times faster than hashing here."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[first], np.diff(np.append(first, len(values)))
+
+
+class Tally:
+    """Counts of numbers from many slices, merged whenever they have doubled."""
+
+    def __init__(self) -> None:
+        self.parts, self.held, self.limit = [], 0, 1 << 20
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self.parts.append((keys, n))
+        self.held += len(keys)
+        if self.held > self.limit:
+            self.limit = 2 * len(self.merge()[0]) + (1 << 20)
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different numbers in order with their total counts."""
+        keys, n = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*self.parts, strict=True)) if self.parts else (np.zeros(0, np.int64),) * 2
+        order = np.argsort(keys, kind="stable")
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        merged = keys[first], np.add.reduceat(n, first) if len(first) else n
+        self.parts, self.held = [merged], len(first)
+        return merged
+
+
 def symbols(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Every symbol with its context as one number, and where each text begins.
 
@@ -78,16 +108,14 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = {kind: (np.zeros(0, np.int64), np.zeros(0, np.int64)) for kind in ("gram", "word")}
+        total = {kind: Tally() for kind in ("gram", "word")}
         for batch in slices(batches, limit=SLICE_BYTES):
             texts = as_texts(batch.column("text"))
             words = split_words(texts, lower=True)
-            seen = {"gram": np.unique(symbols(texts, words)[0], return_counts=True), "word": (word_keys(words), np.bincount(words.codes, minlength=len(words.vocabulary)))}
-            for kind, (keys, n) in seen.items():
-                keys, n = np.append(total[kind][0], keys), np.append(total[kind][1], n)
-                found, place = np.unique(keys, return_inverse=True)
-                total[kind] = found, np.bincount(place, n, minlength=len(found)).astype(np.int64)
-        for kind, (keys, n) in total.items():
+            total["gram"].add(*distinct(symbols(texts, words)[0]))
+            total["word"].add(word_keys(words), np.bincount(words.codes, minlength=len(words.vocabulary)))
+        for kind, tally in total.items():
+            keys, n = tally.merge()
             for part in np.array_split(np.arange(len(keys)), 1 + len(keys) // 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array([kind] * len(part), pa.string()), pa.array(keys[part]), pa.array(n[part])], ["kind", "key", "n"])
 
@@ -153,10 +181,11 @@ def find_chances(texts: DataFrame, tree: DataFrame, first: np.ndarray, parts: in
     """(part, grams, chances): the different symbols with context of each part of `texts`, packed by branch."""
 
     def list_grams(table: pa.Table) -> pa.Table:
-        found = np.zeros(0, np.int64)
+        found = []
         for b in slices(table.to_batches(), limit=SLICE_BYTES):
             read = as_texts(b.column("text"))
-            found = np.union1d(found, symbols(read, split_words(read, lower=True))[0])
+            found.append(distinct(symbols(read, split_words(read, lower=True))[0])[0])
+        found, _ = distinct(np.concatenate(found))
         branch = found >> 8 & 0xFFFF
         order = np.argsort(branch, kind="stable")
         found, (branch, start) = found[order], np.unique(branch[order], return_index=True)
@@ -226,7 +255,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             first = found.offsets + np.arange(len(read) + 1)
             base = sums(np.log10(count + 0.1) - unknown, first)
             spelled, begin = symbols(read, found)
-            model = sums(chances[np.searchsorted(grams, spelled)], begin)
+            spelled = pa.array(spelled).dictionary_encode()  # most recur many times
+            model = sums(chances[np.searchsorted(grams, spelled.dictionary.to_numpy())][spelled.indices.to_numpy()], begin)
             columns = [pa.array(np.diff(first)), pa.array(sums(count > 0, first)), pa.array(np.full(len(read), tokens)), pa.array(base), pa.array(model)]
             out.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], schema.names))
         return pa.Table.from_batches(out)

@@ -9,6 +9,7 @@ equal ids, and a worker keeps those that it has seen.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -61,7 +62,7 @@ class TextEncoder:
         """The ids of each part, 4 bytes each."""
         new = [p for p in parts if p not in self.kept]
         encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        found = {p: np.array(e.ids, dtype=np.uint32).tobytes() for p, e in zip(new, encoded, strict=True)}
+        found = {p: array("I", e.ids).tobytes() for p, e in zip(new, encoded, strict=True)}
         out = [self.kept[p] if p in self.kept else found[p] for p in parts]
         if len(self.kept) < KEPT_PARTS:
             self.kept |= found
