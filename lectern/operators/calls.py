@@ -25,9 +25,9 @@ def successful(calls: DataFrame) -> DataFrame:
     return calls.filter((F.col("status") == "ok") & F.col("reply").isNotNull())
 
 
-def latest_replies(calls: DataFrame) -> DataFrame:
+def latest_replies(calls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The winning reply per (question_id, arm, stage): greatest attempt, then
-    latest finished_at, then smallest call_id."""
+    latest finished_at, then smallest call_id. Columns in `keep` come with it."""
     best = successful(calls).groupBy(*ITEM).agg(
         F.max(
             F.struct(
@@ -36,10 +36,11 @@ def latest_replies(calls: DataFrame) -> DataFrame:
                 (-F.col("call_id")).alias("_neg_call"),
                 F.col("call_id"),
                 F.col("reply"),
+                *keep,
             )
         ).alias("w")
     )
-    return best.select(*ITEM, F.col("w.call_id").alias("call_id"), F.col("w.attempt").alias("attempt"), F.col("w.reply").alias("reply"))
+    return best.select(*ITEM, F.col("w.call_id").alias("call_id"), F.col("w.attempt").alias("attempt"), F.col("w.reply").alias("reply"), *(F.col(f"w.{c}").alias(c) for c in keep))
 
 
 def inference_errors(calls: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from lectern.functions.prompts import JUDGE_ANSWER, JUDGE_CONTEXT, JUDGE_FORMAT,
 from lectern.functions.text import LINE_BREAK, WS
 from lectern.operators import calls as ops
 from lectern.operators import context as ctx
-from lectern.operators import scoring
+from lectern.operators import scoring, search
 from lectern.plans import retrieval
 from lectern.session import replace_output
 from lectern.sources.files import write_jsonl
@@ -80,6 +80,14 @@ def judge_prompts(spark: SparkSession, root: str) -> DataFrame:
     return ctx.judge_requests(rows)
 
 
+def judged_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The passages each verdict was judged against, and which points of sci_papers still hold them."""
+    verdicts = ops.latest_replies(read_table(spark, root, "traced_calls"), ("prompt",)).where("stage = 'judge'")
+    passages = ctx.judged_passages(verdicts, retrieval.BATCH_CONTEXT_CHARS)
+    points = search.collection_points(read_table(spark, root, "points"), retrieval.COLLECTION)
+    return ctx.trace_passages(passages, points.select("point_id", "payload.chunk", "loaded_at")).drop("cut")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.hashing import HASHING_ENCODER, hashed_embedding
-from lectern.functions.text import WS, has_text, strip_ws
+from lectern.functions.text import WS, clean_text, has_text, strip_ws
 from lectern.functions.vectors import has_bad_value, is_zero_vector, sq_norm
 from lectern.operators import chunks as chunk_ops
 from lectern.operators import collection as coll
 from lectern.operators import embedding as emb
 from lectern.operators import papers as paper_ops
 from lectern.operators import search
-from lectern.session import ensure_checkpoint_dir, kept_output_dir, new_output_dir, path_exists, replace_output, spread
+from lectern.session import current_output, ensure_checkpoint_dir, kept_output_dir, new_output_dir, path_exists, replace_output, spread
 from lectern.sources.schemas import CONTENT_FIELDS
 from lectern.sources.tables import read_table
 
@@ -112,15 +112,15 @@ def load_points(spark: SparkSession, root: str) -> DataFrame:
 def load_points_strict(spark: SparkSession, root: str) -> DataFrame:
     """Load the embedded chunks all or nothing: every row is checked before the first write.
 
-    One row says whether the load went ahead and what it did. The invalid
-    rows and their reasons are logged, the first of them by id.
+    One row says whether the load went ahead and what it did. All invalid
+    rows and their reasons go to a table whose place is logged.
     """
     path, dim = _stored_collection(spark, root)
     chunks = _chunk_vectors(spark, root)
     rows, invalid = chunks.agg(F.count(F.lit(1)), F.count_if(F.size(coll.vector_problems(chunks, dim)) > 0)).first()
     if invalid:
-        for r in coll.validate_vectors(chunks, dim).groupBy("reason").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).collect():
-            log.error("nothing loaded: %d rows are invalid (%s), the first is id %s", r["n"], r["reason"], r["id"])
+        coll.validate_vectors(chunks, dim).write.parquet(f"{path}/invalid")
+        log.error("nothing loaded: %d rows are invalid; they and their reasons are in %s/invalid", invalid, path)
     added = 0 if invalid else load_chunks(spark, path, chunks, dim)
     points = coll.read_points(spark, path).count()
     return spark.createDataFrame([(not invalid, rows, invalid, added, points)], "loaded boolean, rows_read bigint, invalid_rows bigint, points_added bigint, points bigint")
@@ -129,18 +129,45 @@ def load_points_strict(spark: SparkSession, root: str) -> DataFrame:
 def sync_collection(spark: SparkSession, root: str) -> DataFrame:
     """Bring the indexed papers in line with the current snapshot, embedding only what is new.
 
-    Writes the collection as it should now be and returns it.
+    Starts from the last collection that it wrote for this paper_points
+    table, writes the collection as it should now be and returns it.
     """
+    place = kept_output_dir(spark, "paper_points", root, "paper_points")
     latest = paper_ops.latest_papers(read_table(spark, root, "papers"))
     wanted = paper_ops.chunk_documents(paper_ops.filter_category(latest))
-    stored = read_table(spark, root, "paper_points")
+    last = current_output(spark, "paper_points", place)
+    if last:
+        stored = spark.read.parquet(last).select("point_id", "vector", F.struct(*CONTENT_FIELDS).alias("payload"), F.lit(0).alias("loaded_at"))
+    else:
+        stored = read_table(spark, root, "paper_points")
     points = coll.sync_points(stored, wanted, hashed_embedding(F.col("chunk"), DIM))
-    synced = spark.read.parquet(replace_output(spark, "paper_points", root, points.write.parquet))
+    synced = spark.read.parquet(replace_output(spark, "paper_points", place, points.write.parquet))
     kept, added = synced.agg(F.count_if(~F.col("added")), F.count_if("added")).first()
     log.info("points kept: %d, removed: %d, added: %d", kept, stored.count() - kept, added)
     return synced
 
 
+def title_search(spark: SparkSession, root: str) -> DataFrame:
+    """How high one of a paper's own passages ranks when the indexed papers are searched for its title.
+
+    One row for each current paper that has points; rank, point_id and score
+    are null if none of its points is among the seven best. The share of
+    papers found and the mean of 1 / rank are logged.
+    """
+    ensure_checkpoint_dir(spark)
+    points = read_table(spark, root, "paper_points")
+    papers = paper_ops.latest_papers(read_table(spark, root, "papers"), ("id", "title"))
+    papers = papers.join(points.select(F.col("payload.id").alias("id")).distinct(), "id", "left_semi")
+    asked = papers.select("id", F.monotonically_increasing_id().alias("question_id"), hashed_embedding(clean_text("title"), DIM).alias("embedding")).checkpoint()
+    hits = search.knn_join(asked.where(sq_norm("embedding") > 0), search.searchable(points, DIM), DIM, 7)
+    own = hits.join(points.select("point_id", F.col("payload.id").alias("id")), "point_id").join(asked.select("question_id", "id"), ["question_id", "id"])
+    best = own.groupBy("id").agg(F.min(F.struct("rank", "point_id", "score")).alias("hit"))
+    found = asked.select("id").join(best, "id", "left").select("id", "hit.rank", "hit.point_id", "hit.score").checkpoint()
+    share, reciprocal = found.agg(F.avg(F.col("rank").isNotNull().cast("int")), F.avg(F.coalesce(1 / F.col("rank"), F.lit(0.0)))).first()
+    log.info("papers found by title: %s, mean reciprocal rank: %s", share, reciprocal)
+    return found
+
+
 def vector_quality(spark: SparkSession, root: str) -> DataFrame:
     """Health of each stored collection."""
     return coll.vector_quality(read_table(spark, root, "points"), read_table(spark, root, "collections"))

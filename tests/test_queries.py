@@ -9,11 +9,14 @@ from __future__ import annotations
 import os
 import sys
 
+import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from conftest import duck_rows, rows_of
+from lectern.functions.hashing import hash_tokens_py
+from lectern.functions.prompts import JUDGE_ANSWER, JUDGE_CONTEXT
 from lectern.operators import collection as coll
 from lectern.operators.inference import Models
 from lectern.operators.papers import chunk_documents, filter_category
@@ -244,8 +247,10 @@ def test_jobs_without_a_model_say_so(spark, data_root):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_synchronized_collection_holds_the_current_chunks(spark, data_root, folder):
-    root = _folder(data_root, folder)
+def test_synchronized_collection_holds_the_current_chunks(spark, data_root, folder, tmp_path):
+    root = str(tmp_path)  # the job keeps what it wrote for a folder
+    for name in ("papers", "paper_points"):
+        os.symlink(f"{_folder(data_root, folder)}/{name}.parquet", f"{root}/{name}.parquet")
     fields = ["id", "title", "authors", "year", "chunk"]
     wanted = chunk_documents(filter_category(papers.latest_papers(spark, root)))
     synced = vectors.sync_collection(spark, root).cache()
@@ -257,9 +262,51 @@ def test_synchronized_collection_holds_the_current_chunks(spark, data_root, fold
     for r in rows:
         content = tuple(r[f] for f in fields)
         assert (content not in held) if r["added"] else stored[r["point_id"]] == (content, r["vector"])
-    again = synced.select("point_id", "vector", F.struct(*fields).alias("payload"), F.current_timestamp().alias("loaded_at"))
-    second = coll.sync_points(again, wanted, F.lit(None)).collect()
-    assert not any(r["added"] for r in second) and {r["point_id"] for r in second} == {r["point_id"] for r in rows}
+    again = vectors.sync_collection(spark, root).collect()
+    assert not any(r["added"] for r in again) and {r["point_id"]: r["vector"] for r in again} == {r["point_id"]: r["vector"] for r in rows}
+
+
+def test_titles_find_their_papers(spark, data_root):
+    root = _folder(data_root, "sf0.01")
+    points = [r for r in read_table(spark, root, "paper_points").collect() if len(r["vector"]) == 384 and any(r["vector"])]
+    matrix = np.array([r["vector"] for r in points], dtype=float)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    got = {r["id"]: r for r in vectors.title_search(spark, root).collect()}
+    papers_ = {r["id"]: r["title"] for r in papers.latest_papers(spark, root).collect()}
+    assert set(got) == set(papers_) & {r["payload"]["id"] for r in read_table(spark, root, "paper_points").collect()}
+    for paper in sorted(got)[::7]:
+        vector = hash_tokens_py(" ".join((papers_[paper] or "").split()))
+        hits = []
+        if vector.any():
+            scores = matrix @ vector.astype(float) / np.linalg.norm(vector)
+            hits = sorted((-round(float(s), 6), p["point_id"], p["payload"]["id"]) for s, p in zip(scores, points, strict=True))[:7]
+        own = next(((i, h[1]) for i, h in enumerate(hits, 1) if h[2] == paper), (None, None))
+        assert (got[paper]["rank"], got[paper]["point_id"]) == own
+
+
+def test_verdicts_are_traced_to_their_passages(spark, data_root):
+    root = _folder(data_root, "sf0.1")
+    points = [(r["payload"]["chunk"], r["loaded_at"], r["point_id"]) for r in read_table(spark, root, "points").where("collection = 'sci_papers'").collect() if r["payload"]["chunk"] is not None]
+    best = {}
+    for r in read_table(spark, root, "traced_calls").where("stage = 'judge' and status = 'ok' and reply is not null").collect():
+        rank = (r["attempt"], r["finished_at"].timestamp() if r["finished_at"] else -1, -r["call_id"])
+        key = (r["question_id"], r["arm"])
+        if key not in best or rank > best[key][0]:
+            best[key] = rank, r
+    want, any_cut = [], 0
+    for (question, arm), (_, r) in best.items():
+        _, start, rest = r["prompt"].partition(JUDGE_CONTEXT)
+        context, end, _ = rest.partition(JUDGE_ANSWER)
+        if not start or not end:
+            continue
+        cut = len(context) > 4000
+        pieces = [p for p in (context.removesuffix("...").rstrip("\n") if cut else context).split("\n\n") if p]
+        for i, p in enumerate(pieces, 1):
+            partial = cut and i == len(pieces)
+            held = sorted((at, pid) for c, at, pid in points if (c.startswith(p) if partial else c == p))
+            any_cut += partial and bool(held)
+            want.append((question, arm, r["call_id"], i, p, len(held), held[0][1] if held else None))
+    assert any_cut and sorted(map(tuple, calls.judged_passages(spark, root).collect()), key=repr) == sorted(want, key=repr)
 
 
 def test_output_is_replaced_only_when_complete(spark, data_root):
