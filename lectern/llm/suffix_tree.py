@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,7 +120,7 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             for part in np.array_split(np.arange(len(keys)), 1 + len(keys) // 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array([kind] * len(part), pa.string()), pa.array(keys[part]), pa.array(n[part])], ["kind", "key", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint()
+    counted = docs.select("text").mapInArrow(count, "kind string, key long, n long").repartition("kind", "key").groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint()
     return tuple(counted.where(F.col("kind") == kind).select(F.col("key").alias(kind), "n") for kind in ("gram", "word"))
 
 
@@ -243,8 +244,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         order = np.argsort(known)
         known, n = np.append(known[order], np.iinfo(np.int64).max), np.append(n[order], 0)
         grams, chances = (np.frombuffer(b"".join(learned.column(c).drop_null().to_pylist()), kind) for c, kind in (("grams", np.int64), ("chances", np.float32)))
-        order = np.argsort(grams)
-        grams, chances = grams[order], np.log10(chances[order].astype(np.float64))
+        grams, chances = pa.array(grams), np.log10(chances.astype(np.float64))
         out = []
         for batch in slices(table.to_batches(), limit=SLICE_BYTES):
             read = as_texts(batch.column("text"))
@@ -255,8 +255,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             first = found.offsets + np.arange(len(read) + 1)
             base = sums(np.log10(count + 0.1) - unknown, first)
             spelled, begin = symbols(read, found)
-            spelled = pa.array(spelled).dictionary_encode()  # most recur many times
-            model = sums(chances[np.searchsorted(grams, spelled.dictionary.to_numpy())][spelled.indices.to_numpy()], begin)
+            model = sums(chances[pc.index_in(pa.array(spelled), grams).to_numpy()], begin)
             columns = [pa.array(np.diff(first)), pa.array(sums(count > 0, first)), pa.array(np.full(len(read), tokens)), pa.array(base), pa.array(model)]
             out.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], schema.names))
         return pa.Table.from_batches(out)
