@@ -21,8 +21,8 @@ from lectern.sources.tables import read_table
 
 
 def with_own_columns(docs: DataFrame) -> DataFrame:
-    """doc_id, source, text, and all columns as `own`, so that none clashes with what an operator adds."""
-    return docs.select("doc_id", "source", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own"))
+    """doc_id, source, text, and all columns but the text as `own`, so that none clashes with what an operator adds."""
+    return docs.select("doc_id", "source", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("own"))
 
 
 def with_new_texts(found: DataFrame, docs: DataFrame) -> DataFrame:
