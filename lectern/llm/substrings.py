@@ -35,7 +35,7 @@ from lectern.llm.words import Texts, as_texts, release_memory, slices
 _GRAM = 16  # bytes that an anchor's hash reads
 #: Different units of one core that one task may gather: about 6 MB of bytes and 100 MB of work on them.
 GATHERED = 20_000
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 
 OPEN = ["core", "start", "stop", "anchor", "different", "asked"]
 ADDED = ["n_bytes", "removed", "kept"]
