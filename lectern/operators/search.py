@@ -133,12 +133,13 @@ def pair_dots(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.
 def topk_kernel(block, k: int, dim: int, id_col: str, vec_col: str):
     """Build the mapInArrow function for one broadcast block of query vectors.
 
-    `block` is a broadcast of (query ids, query matrix). Yields, per task, at
-    most k rows per query: its best points in that task.
+    `block` is a broadcast of (query ids, query matrix, query times or None).
+    Yields, per task, at most k rows per query: its best points in that task.
+    With times, a query sees only points whose `_since` isn't after its own.
     """
 
     def run(batches):
-        qids, q = block.value
+        qids, q, until = block.value
         nq = len(qids)
         q_norm = np.sqrt(np.cumsum(q * q, axis=1)[:, -1])
         q_unit = q / q_norm[:, None]
@@ -153,18 +154,24 @@ def topk_kernel(block, k: int, dim: int, id_col: str, vec_col: str):
                 continue
             ids_all = np.asarray(batch.column(id_col).to_pylist(), dtype=object)
             p_all = _list_matrix(batch.column(vec_col), dim)
+            since = None if until is None else batch.column("_since").to_numpy(zero_copy_only=False)
             for s in range(0, batch.num_rows, rows_per_slice):
                 p = p_all[s : s + rows_per_slice]
                 pids = ids_all[s : s + rows_per_slice]
                 p_norm = np.sqrt(np.cumsum(p * p, axis=1)[:, -1])
                 sims = q_unit @ (p / p_norm[:, None]).T
+                if until is not None:
+                    sims[since[None, s : s + len(p)] > until[:, None]] = -np.inf
                 n = p.shape[0]
                 # Once every query has k hits, few points of a slice reach one's worst.
                 rows = np.flatnonzero(sims.max(axis=1) >= worst - 2e-6)
                 least = worst[rows]
                 if n > k and np.isinf(least).any():
                     least = np.maximum(least, np.partition(sims[rows], n - k, axis=1)[:, n - k])
-                qi, pj = np.nonzero(sims[rows] >= (least - 2e-6)[:, None])
+                near = sims[rows] >= (least - 2e-6)[:, None]
+                if until is not None:
+                    near &= np.isfinite(sims[rows])
+                qi, pj = np.nonzero(near)
                 qi = rows[qi]
                 if not len(qi):
                     continue
@@ -188,13 +195,13 @@ def topk_kernel(block, k: int, dim: int, id_col: str, vec_col: str):
     return run
 
 
-def rank_hits(scored: DataFrame, k: int, group: str = "question_id") -> DataFrame:
-    """Top k per group by score rounded to 6 decimals (desc), then point_id (asc).
+def rank_hits(scored: DataFrame, k: int, group: str = "question_id", digits: int = 6) -> DataFrame:
+    """Top k per group by score rounded to `digits` decimals (desc), then point_id (asc).
 
     Planned as a window with a group limit, which trims each task's rows to
     k per group before the shuffle as well as after it.
     """
-    w = Window.partitionBy(group).orderBy(F.round("score", 6).desc(), F.col("point_id").asc())
+    w = Window.partitionBy(group).orderBy(F.round("score", digits).desc(), F.col("point_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= k).select(group, "rank", "point_id", "score")
 
@@ -209,6 +216,7 @@ def knn_join(
     point_id: str = "point_id",
     point_vec: str = "vector",
     block_bytes: int = DEFAULT_BLOCK_BYTES,
+    as_of: str | None = None,
 ) -> DataFrame:
     """Exact cosine top-k points for every query vector, best first.
 
@@ -217,10 +225,12 @@ def knn_join(
     (question_id, rank, point_id, score), one row per question and rank.
     The query side is collected in blocks of at most `block_bytes`, so the
     broadcast size is checked; more queries mean more blocks, each one pass
-    over the points, never a bigger broadcast.
+    over the points, never a bigger broadcast. With `as_of`, a timestamp
+    column of the queries, each query searches the points as they were then:
+    those whose `loaded_at` isn't later.
     """
     spark = queries.sparkSession
-    q = queries.select(F.col(query_id).cast("long").alias("_qid"), F.col(query_vec).alias("_qv"))
+    q = queries.select(F.col(query_id).cast("long").alias("_qid"), F.col(query_vec).alias("_qv"), *([F.unix_micros(as_of).alias("_until")] if as_of else []))
     n_queries = q.count()
     if n_queries == 0:
         return spark.createDataFrame([], "question_id bigint, rank int, point_id string, score double")
@@ -229,7 +239,8 @@ def knn_join(
         # Each block rescans the queries: store them once rather than rederive them per block.
         ensure_checkpoint_dir(spark)
         q = q.checkpoint()
-    cand = spread(points.select(F.col(point_id).alias("point_id"), F.col(point_vec).alias("vector")))
+    since = [F.unix_micros("loaded_at").alias("_since")] if as_of else []
+    cand = spread(points.select(F.col(point_id).alias("point_id"), F.col(point_vec).alias("vector"), *since))
     parts = []
     for b in range(n_blocks):
         part = q if n_blocks == 1 else q.filter(F.pmod(F.xxhash64("_qid"), F.lit(n_blocks)) == b)
@@ -238,7 +249,7 @@ def knn_join(
         if len(qids) == 0:
             continue
         mat = _list_matrix(table.column("_qv"), dim)
-        block = spark.sparkContext.broadcast((qids, mat))
+        block = spark.sparkContext.broadcast((qids, mat, table.column("_until").to_numpy() if as_of else None))
         parts.append(cand.mapInArrow(topk_kernel(block, k, dim, "point_id", "vector"), HITS_SCHEMA))
     scored = parts[0]
     for p in parts[1:]:
@@ -261,7 +272,7 @@ def search_vector(points: DataFrame, vector: list[float] | None, dim: int, k: in
     )
     qids = np.array([0] if ok else [], dtype=np.int64)
     mat = np.asarray([vector] if ok else np.zeros((0, dim)), dtype=np.float32).astype(np.float64)
-    block = spark.sparkContext.broadcast((qids, mat))
+    block = spark.sparkContext.broadcast((qids, mat, None))
     cand = searchable(points, dim).select("point_id", "vector")
     scored = cand.mapInArrow(topk_kernel(block, k, dim, "point_id", "vector"), HITS_SCHEMA)
     return attach_payload(rank_hits(scored, k), points).drop("question_id")

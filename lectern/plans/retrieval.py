@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.text import WS, has_text
 from lectern.operators import context as ctx
+from lectern.operators import keywords
 from lectern.operators import questions as qops
 from lectern.operators import search
 from lectern.sources.tables import read_table
@@ -42,6 +43,13 @@ def knn_join(spark: SparkSession, root: str) -> DataFrame:
     return _knn(manifest, questions, points)
 
 
+def hybrid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Each eligible question's seven best points by keywords and vectors together."""
+    manifest, questions, points = _setup(spark, root)
+    candidates = search.searchable(points, manifest["dim"]).select("point_id", "vector", "payload.chunk")
+    return keywords.hybrid_search(search.eligible_questions(questions, manifest), candidates, manifest["dim"], TOP_K)
+
+
 def _hits(spark: SparkSession, root: str, questions_filter=None) -> tuple[DataFrame, DataFrame]:
     manifest, questions, points = _setup(spark, root)
     if questions_filter is not None:
@@ -179,6 +187,37 @@ r AS (
 SELECT question_id, rank, point_id, score FROM r WHERE rank <= 7
 """
 
+# The tokens of a text, as the keyword search reads them.
+_TOKENS = "regexp_extract_all(lower(coalesce({text}, '')), '[\\p{L}\\p{N}]+')"
+
+HYBRID_SEARCH_SQL = f"""
+WITH v AS ({KNN_JOIN_SQL.strip().replace("rank <= 7", "rank <= 50")}),
+{_ELIGIBLE.strip()},
+t AS (SELECT point_id, {_TOKENS.replace("{text}", "payload.chunk")} AS tokens FROM p),
+a AS (SELECT count(*) AS points, avg(len(tokens)) AS mean FROM t),
+f AS (
+  SELECT point_id, token, length, count(*) AS times
+  FROM (SELECT point_id, len(tokens) AS length, unnest(tokens) AS token FROM t) GROUP BY ALL
+),
+d AS (SELECT token, count(*) AS held FROM f GROUP BY token),
+w AS (SELECT DISTINCT question_id, unnest({_TOKENS.replace("{text}", "question")}) AS token FROM q),
+b AS (
+  SELECT question_id, point_id,
+         sum(ln(1 + (points - held + 0.5) / (held + 0.5)) * 2.2 * times / (times + 0.3 + 0.9 * length / mean)) AS score
+  FROM w JOIN f USING (token) JOIN d USING (token), a GROUP BY ALL
+),
+k AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY round(score, 6) DESC, point_id) AS rank FROM b),
+u AS (
+  SELECT question_id, point_id, sum(1 / (60 + rank)) AS score
+  FROM (SELECT question_id, point_id, rank FROM v UNION ALL SELECT question_id, point_id, rank FROM k WHERE rank <= 50)
+  GROUP BY ALL
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY question_id ORDER BY round(score, 12) DESC, point_id) AS INTEGER) AS rank FROM u
+)
+SELECT question_id, rank, point_id, score FROM r WHERE rank <= 7
+"""
+
 RETRIEVE_HITS_SQL = f"""
 WITH h AS ({KNN_JOIN_SQL.strip()})
 SELECT h.question_id, h.rank, h.point_id, h.score, p.payload.id AS id, p.payload.title AS title,
