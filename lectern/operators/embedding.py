@@ -11,18 +11,23 @@ feature hashing, which also exists as a native column expression
 from __future__ import annotations
 
 import logging
+import math
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.functions.hashing import HASHING_ENCODER, hash_tokens_py
-from lectern.session import spread
+from lectern.session import ensure_checkpoint_dir, path_exists, spread
 
 log = logging.getLogger(__name__)
 
+#: Texts that one task embeds and saves, which a lost executor or a stop can cost at most.
+TEXTS_PER_COMMIT = 4096
+
 
 class Encoder(Protocol):
     name: str
@@ -160,6 +165,31 @@ def embed(
     return spread(df).mapInArrow(run, schema)
 
 
+def embed_once(spark: SparkSession, texts: DataFrame, encoder: Encoder, path: str) -> DataFrame:
+    """The vector of each distinct text as (key, embedding), where key is the text's SHA-256 in hex.
+
+    `texts` has one column, text. Vectors are saved at `path` as they are
+    made, and texts that have one there are not embedded again. Raises an
+    error if texts are left that the encoder fails on.
+    """
+    ensure_checkpoint_dir(spark)
+    schema = "key string, embedding array<float>"
+    wanted = texts.select(F.sha2("text", 256).alias("key"), "text").dropDuplicates(["key"])
+    if path_exists(spark, path):
+        wanted = wanted.join(spark.read.schema(schema).parquet(path), "key", "left_anti")
+    owed = wanted.checkpoint()  # what is owed changes as vectors come in
+    count = owed.count()
+    made = embed(owed.repartition(math.ceil(count / TEXTS_PER_COMMIT) or 1), "text", encoder).select("key", "embedding")
+    # With this version a task's output is in place once the task is committed.
+    made.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").mode("append").parquet(path)
+    saved = spark.read.schema(schema).parquet(path)
+    left = owed.join(saved, "key", "left_anti").count()
+    if left:
+        raise RuntimeError(f"{left} of {count} texts could not be embedded; the vectors of the others are saved")
+    log.info("texts embedded: %d", count)
+    return saved.dropDuplicates(["key"]).checkpoint()  # a task that was tried twice may have saved twice
+
+
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.prompts import judge_prompt
@@ -77,20 +77,22 @@ def judge_answers(spark: SparkSession, root: str, models: inf.Models | None = No
     return out.select("question_id", "arm", "model", F.col("reply").alias("verdict"), "error")
 
 
-def _owed_calls(spark: SparkSession, root: str, path: str, models: inf.Models, calls_per_second: float | None = None) -> DataFrame:
-    """Make every call that the log still owes, answers before verdicts, and store the replies at `path`.
+def _asked(spark: SparkSession, root: str, todo: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Question and context for each question in `todo`; one without text or retrieved context has an empty one."""
+    questions = read_table(spark, root, "questions").select("question_id", "question")
+    asked = todo.select("question_id").distinct().join(questions, "question_id", "left").join(contexts.select("question_id", "context"), "question_id", "left")
+    return asked.withColumn("context", F.coalesce("context", F.lit(""))).checkpoint()
+
+
+def _make_calls(
+    spark: SparkSession, todo: DataFrame, asked: DataFrame, known: DataFrame, path: str, models: inf.Models, calls_per_second: float | None = None
+) -> DataFrame:
+    """Make the calls for the items in `todo`, answers before verdicts, and store the replies at `path`.
 
-    Verdicts are asked for logged and new answers alike; one whose answer
-    failed waits for the next run. A question without text or retrieved
-    context has an empty one. Returns the stored replies.
+    Verdicts are asked for new answers and the `known` ones (question_id,
+    arm, reply) alike; one whose answer failed waits for the next run.
+    Returns the stored replies.
     """
-    logged = read_table(spark, root, "model_calls")
-    ensure_checkpoint_dir(spark)
-    todo = call_ops.resume_model_calls(logged).checkpoint()
-    questions = read_table(spark, root, "questions").select("question_id", "question")
-    contexts = retrieval.retrieve_contexts(spark, root).select("question_id", "context")
-    asked = todo.select("question_id").distinct().join(questions, "question_id", "left").join(contexts, "question_id", "left")
-    asked = asked.withColumn("context", F.coalesce("context", F.lit(""))).checkpoint()
     tasks = min(PACED_TASKS, spark.sparkContext.defaultParallelism) if calls_per_second else None
 
     def call(stage: str, prompts: DataFrame, model: inf.LanguageModel, **options) -> DataFrame:
@@ -99,12 +101,20 @@ def _owed_calls(spark: SparkSession, root: str, path: str, models: inf.Models, c
         return inf.resume_calls(spark, owed, list(call_ops.ITEM), f"{path}/{stage}", run, tasks)
 
     answers = call("answer", ctx.expand_arms(asked), models.answer, max_tokens=MAX_TOKENS, temperature=TEMPERATURE)
-    known = call_ops.latest_replies(logged).where(F.col("stage") == "answer").select("question_id", "arm", "reply")
     judged = known.unionByName(answers.where("reply is not null").select("question_id", "arm", "reply"))
     judged = judged.withColumnRenamed("reply", "answer").join(asked, "question_id")
     return answers.unionByName(call("judge", ctx.judge_requests(judged), models.judge, temperature=None))
 
 
+def _owed_calls(spark: SparkSession, root: str, path: str, models: inf.Models, calls_per_second: float | None = None) -> DataFrame:
+    """Make every call that the log still owes and return the replies stored at `path`."""
+    logged = read_table(spark, root, "model_calls")
+    ensure_checkpoint_dir(spark)
+    todo = call_ops.resume_model_calls(logged).checkpoint()
+    known = call_ops.latest_replies(logged).where(F.col("stage") == "answer").select("question_id", "arm", "reply")
+    return _make_calls(spark, todo, _asked(spark, root, todo, retrieval.retrieve_contexts(spark, root)), known, path, models, calls_per_second)
+
+
 def _calls_place(spark: SparkSession, root: str, name: str, models: inf.Models, *tables: str) -> str:
     """Where a job keeps its replies: the same place until a table or a model changes."""
     return f"{kept_output_dir(spark, name, root, *tables)}/{models.answer.name}/{models.judge.name}".replace(":", "-")
@@ -145,6 +155,47 @@ def continue_evaluation(spark: SparkSession, root: str, models: inf.Models | Non
     return found
 
 
+def refresh_evaluation(spark: SparkSession, root: str, models: inf.Models | None = None, path: str | None = None) -> DataFrame:
+    """Evaluate again where the collection's growth changed a question's context, and reuse all other logged replies.
+
+    One row for each question, arm and stage. New replies are stored at
+    `path`, and the report and its scores saved, as in
+    `continue_evaluation`; next to the replies, `savings` tells per run the
+    calls made and those saved. A failed call leaves a null reply.
+    """
+    models = models or configured_models(spark)
+    path = path or _calls_place(spark, root, "refreshed_evaluation", models, "model_calls", "questions", "points", "collections")
+    ensure_checkpoint_dir(spark)
+    calls = read_table(spark, root, "model_calls")
+    logged = call_ops.latest_replies(calls, ("started_at",)).select(*call_ops.ITEM, F.col("reply").alias("logged"), "started_at")
+    answered = logged.where("arm = 'with_context' and stage = 'answer'").select("question_id", "started_at")
+    contexts, unchanged = retrieval.unchanged_contexts(spark, root, answered)
+    items = call_ops.work_items(calls).join(logged, list(call_ops.ITEM), "left")
+    items = items.join(unchanged.select("question_id", F.lit(True).alias("same")), "question_id", "left")
+    found = items.withColumn("answered", F.max(F.col("logged").isNotNull() & (F.col("stage") == "answer")).over(Window.partitionBy("question_id", "arm")))
+    free = (F.col("stage") == "answer") & (F.col("arm") == "no_context")  # no context went into these
+    reused = F.col("logged").isNotNull() & (free | (F.coalesce("same", F.lit(False)) & F.col("answered")))
+    found = found.select(*call_ops.ITEM, reused.alias("reused"), F.when(reused, F.col("logged")).alias("logged")).checkpoint()
+
+    began = F.lit(datetime.datetime.now(datetime.timezone.utc))
+    todo = found.where("not reused")
+    known = found.where("reused and stage = 'answer'").select("question_id", "arm", F.col("logged").alias("reply"))
+    made = _make_calls(spark, todo, _asked(spark, root, todo, contexts), known, path, models)
+    _save_savings(spark, path, made.where(F.col("started_at") >= began).count(), found.count())
+    found = found.join(made.select(*call_ops.ITEM, "reply"), list(call_ops.ITEM), "left")
+    found = found.select(*call_ops.ITEM, "reused", F.coalesce("logged", "reply").alias("reply")).checkpoint()
+    questions = read_table(spark, root, "questions")
+    replace_output(spark, "refreshed_report", root, lambda out: save_evaluation(found.where("reply is not null"), questions, out))
+    return found
+
+
+def _save_savings(spark: SparkSession, path: str, made: int, asked_for: int) -> None:
+    """Add the calls that a run made, and those it saved of `asked_for`, to the table `savings` at `path`."""
+    row = (datetime.datetime.now(datetime.timezone.utc), made, asked_for - made)
+    spark.createDataFrame([row], "at timestamp, calls_made long, calls_saved long").coalesce(1).write.mode("append").parquet(f"{path}/savings")
+    log.info("calls made: %d, saved: %d", made, asked_for - made)
+
+
 def shared_answers(spark: SparkSession, root: str, models: inf.Models | None = None, path: str | None = None) -> DataFrame:
     """Answer each group of repeated questions once in both arms and give every member the replies.
 
@@ -168,10 +219,7 @@ def shared_answers(spark: SparkSession, root: str, models: inf.Models | None = N
 
     began = F.lit(datetime.datetime.now(datetime.timezone.utc))
     replies = inf.resume_calls(spark, ctx.expand_arms(contexts), ["question_id", "arm"], f"{path}/replies", answer)
-    made = replies.where(F.col("started_at") >= began).count()
-    asked_for = len(ARMS) * members.count()
-    spark.createDataFrame([(datetime.datetime.now(datetime.timezone.utc), made, asked_for - made)], "at timestamp, calls_made long, calls_saved long").coalesce(1).write.mode("append").parquet(f"{path}/savings")
-    log.info("calls made: %d, saved: %d", made, asked_for - made)
+    _save_savings(spark, path, replies.where(F.col("started_at") >= began).count(), len(ARMS) * members.count())
     replies = replies.select(F.col("question_id").alias("source_question_id"), "arm", "reply")
     return members.join(replies, "source_question_id").select("question_id", "arm", "source_question_id", "reply")
 

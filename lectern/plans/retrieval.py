@@ -14,6 +14,7 @@ from lectern.operators import context as ctx
 from lectern.operators import keywords
 from lectern.operators import questions as qops
 from lectern.operators import search
+from lectern.session import ensure_checkpoint_dir
 from lectern.sources.tables import read_table
 
 COLLECTION = "sci_papers"
@@ -74,6 +75,27 @@ def retrieve_contexts(spark: SparkSession, root: str) -> DataFrame:
     return _contexts(spark, root, BATCH_CONTEXT_CHARS)
 
 
+def unchanged_contexts(spark: SparkSession, root: str, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All contexts as they are now, and the rows of `asked` whose context was the same at their started_at.
+
+    `asked` has question_id and started_at. Points of later loads matter
+    only if they are among a question's hits, so only such questions are
+    searched again, over the points of their time.
+    """
+    manifest, questions, points = _setup(spark, root)
+    ensure_checkpoint_dir(spark)
+    eligible = search.eligible_questions(questions, manifest)
+    hits = _knn(manifest, questions, points).join(points.select("point_id", "payload.chunk", "loaded_at"), "point_id").checkpoint()
+    now = ctx.attach_context(eligible.select("question_id"), ctx.build_context(hits, BATCH_CONTEXT_CHARS)).checkpoint()
+    newer = asked.join(hits.groupBy("question_id").agg(F.max("loaded_at").alias("newest")), "question_id").where(F.col("newest") > F.col("started_at"))
+    again = eligible.join(newer.select("question_id", "started_at"), "question_id").checkpoint()
+    past = search.knn_join(again, search.searchable(points, manifest["dim"]), manifest["dim"], TOP_K, as_of="started_at")
+    past = ctx.build_context(past.join(points.select("point_id", "payload.chunk"), "point_id"), BATCH_CONTEXT_CHARS)
+    then = ctx.attach_context(again.select("question_id"), past).select("question_id", F.col("context").alias("then"))
+    changed = then.join(now, "question_id").where(F.col("then") != F.col("context"))
+    return now, asked.join(changed.select("question_id"), "question_id", "left_anti")
+
+
 def app_contexts(spark: SparkSession, root: str) -> DataFrame:
     """Interactive retrieval: contexts of non-blank eligible questions, cut at 6000."""
     return _contexts(spark, root, APP_CONTEXT_CHARS, has_text("question"))

@@ -147,6 +147,44 @@ def sync_collection(spark: SparkSession, root: str) -> DataFrame:
     return synced
 
 
+def reencode_collection(spark: SparkSession, root: str, encoder: emb.Encoder | None = None, path: str | None = None) -> DataFrame:
+    """Move sci_papers to another encoder, by default the hashing encoder, and return its points.
+
+    Every distinct text is embedded once, and its vector saved at `path`, by
+    default a place of this encoder's own, so a restart goes on from there.
+    The new collection becomes the one that `current_collection` gives when
+    all of it is written. Points without text leave it and are listed in its
+    table `not_embedded`.
+    """
+    encoder = encoder or emb.HashingEncoder(DIM)
+    path = path or f"{kept_output_dir(spark, 'text_vectors', root)}/{encoder.name}-{encoder.dim}".replace(":", "-")
+    settings = read_table(spark, root, "collections").where(F.col("name") == COLLECTION)
+    if settings.isEmpty():
+        raise ValueError(f"collection {COLLECTION!r} has no manifest row")
+    points = search.collection_points(read_table(spark, root, "points"), COLLECTION)
+    text = F.coalesce(strip_ws(F.col("payload.chunk")), F.lit(""))
+    vectors = emb.embed_once(spark, points.select(text.alias("text")).where("text <> ''"), encoder, path)
+    moved = points.where(text != "").withColumn("key", F.sha2(text, 256)).drop("vector").join(vectors, "key")
+    moved = moved.withColumnRenamed("embedding", "vector").select(*points.columns)
+
+    def write(out: str) -> None:
+        manifest = settings.withColumn("encoder", F.lit(encoder.name)).withColumn("dim", F.lit(encoder.dim))
+        manifest.coalesce(1).write.parquet(f"{out}/manifest")
+        points.where(text == "").select("point_id", "payload").write.parquet(f"{out}/not_embedded")
+        coll.seed_points(spark, out, moved)
+
+    return coll.flatten_points(coll.read_points(spark, replace_output(spark, "reencoded", root, write)))
+
+
+def current_collection(spark: SparkSession, root: str) -> tuple[dict, DataFrame]:
+    """Manifest and points of sci_papers as it was last moved to another encoder, or else as stored in `root`."""
+    path = current_output(spark, "reencoded", root)
+    if path:
+        return coll.read_collection_manifest(spark, path), coll.read_points(spark, path)
+    manifest = search.read_manifest(read_table(spark, root, "collections"), COLLECTION)
+    return manifest, search.collection_points(read_table(spark, root, "points"), COLLECTION)
+
+
 def title_search(spark: SparkSession, root: str) -> DataFrame:
     """How high one of a paper's own passages ranks when the indexed papers are searched for its title.
 
@@ -437,6 +475,17 @@ FROM t WHERE chunk IS NOT NULL AND chunk <> ''
 """
 
 
+REENCODE_COLLECTION_SQL = f"""
+WITH t AS (
+  SELECT point_id, payload, regexp_replace(payload.chunk, '^{WS}+|{WS}+$', '', 'g') AS text
+  FROM points WHERE collection = 'sci_papers'
+)
+SELECT point_id, payload.id AS id, payload.title AS title, payload.authors AS authors, payload.year AS year,
+       payload.chunk AS chunk, {_hash_vector_sql('text')} AS vector
+FROM t WHERE text <> ''
+"""
+
+
 def _hashed_retrieval_sql() -> str:
     from lectern.plans.papers import CHUNK_PAPERS_SQL
 

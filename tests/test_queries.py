@@ -46,6 +46,7 @@ JOBS = {
     and callable(getattr(mod, name))
     and getattr(getattr(mod, name), "__module__", "") == mod.__name__
     and getattr(mod, name).__code__.co_varnames[:2] == ("spark", "root")
+    and getattr(mod, name).__annotations__["return"] == "DataFrame"
 }
 
 
