@@ -133,13 +133,13 @@ def pair_dots(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.
 def topk_kernel(block, k: int, dim: int, id_col: str, vec_col: str):
     """Build the mapInArrow function for one broadcast block of query vectors.
 
-    `block` is a broadcast of (query ids, query matrix, query times or None).
+    `block` is a broadcast of (query ids, query matrix) or of these and query times.
     Yields, per task, at most k rows per query: its best points in that task.
     With times, a query sees only points whose `_since` isn't after its own.
     """
 
     def run(batches):
-        qids, q, until = block.value
+        qids, q, until = (*block.value, None)[:3]
         nq = len(qids)
         q_norm = np.sqrt(np.cumsum(q * q, axis=1)[:, -1])
         q_unit = q / q_norm[:, None]
@@ -249,7 +249,7 @@ def knn_join(
         if len(qids) == 0:
             continue
         mat = _list_matrix(table.column("_qv"), dim)
-        block = spark.sparkContext.broadcast((qids, mat, table.column("_until").to_numpy() if as_of else None))
+        block = spark.sparkContext.broadcast((qids, mat, *([table.column("_until").to_numpy()] if as_of else [])))
         parts.append(cand.mapInArrow(topk_kernel(block, k, dim, "point_id", "vector"), HITS_SCHEMA))
     scored = parts[0]
     for p in parts[1:]:
@@ -272,7 +272,7 @@ def search_vector(points: DataFrame, vector: list[float] | None, dim: int, k: in
     )
     qids = np.array([0] if ok else [], dtype=np.int64)
     mat = np.asarray([vector] if ok else np.zeros((0, dim)), dtype=np.float32).astype(np.float64)
-    block = spark.sparkContext.broadcast((qids, mat, None))
+    block = spark.sparkContext.broadcast((qids, mat))
     cand = searchable(points, dim).select("point_id", "vector")
     scored = cand.mapInArrow(topk_kernel(block, k, dim, "point_id", "vector"), HITS_SCHEMA)
     return attach_payload(rank_hits(scored, k), points).drop("question_id")
