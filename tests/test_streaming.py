@@ -8,10 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import rows_of
 from lectern.operators.chunks import growth, summarize_loads
 from lectern.operators.papers import chunk_documents, filter_category, latest_papers
 from lectern.plans import calls as call_jobs
-from lectern.plans import vectors
+from lectern.plans import streams, vectors
 from lectern.session import new_output_dir
 from lectern.sources.schemas import MODEL_CALLS, PAPERS
 from lectern.sources.tables import read_table
@@ -58,6 +59,20 @@ def test_outcome_stream_counts_late_rows_once(spark):
     assert got == [(dt.datetime(2026, 1, 20, 12, 0), 1, 0, 1), (dt.datetime(2026, 3, 1, 12, 0), 3, 2, 1)]
 
 
+@pytest.mark.parametrize(
+    "stream, tables",
+    [
+        (streams.ingest_papers_stream, ["papers"]),
+        (streams.call_outcomes_stream, ["model_calls"]),
+    ],
+)
+def test_a_table_stored_as_a_folder_streams_like_one_file(spark, sf0001, tmp_path, stream, tables):
+    for table in tables:
+        read_table(spark, sf0001, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    found = rows_of(stream(spark, str(tmp_path)))
+    assert found and found == rows_of(stream(spark, sf0001))
+
+
 def arriving(spark, table, folder: str, seed: int, parts: int = 3):
     """Yield after each of `parts` files is written to `folder`; rows are dealt by `seed`, some to two files."""
     dealt = F.pmod(F.xxhash64(F.struct("*"), F.lit(seed)), F.lit(parts))
