@@ -66,6 +66,7 @@ def test_outcome_stream_counts_late_rows_once(spark):
         (streams.call_outcomes_stream, ["model_calls"]),
         (streams.index_papers_stream, ["papers"]),
         (streams.live_scores, ["model_calls"]),
+        (streams.question_contexts_stream, ["questions", "points", "collections"]),
     ],
 )
 def test_a_table_stored_as_a_folder_streams_like_one_file(spark, sf0001, tmp_path, stream, tables):
