@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.hashing import hash_tokens_py, hashed_embedding
 from lectern.functions.vectors import cosine_similarity
+from lectern.operators import search
 from lectern.operators.embedding import HashingEncoder, embed, encode_group
 from lectern.operators.search import knn_join, rank_hits, search_vector, topk_kernel
 
@@ -126,3 +127,20 @@ def test_copies_tie_without_laying_out_their_vectors():
     tracemalloc.stop()
     assert sorted(set(hits.column("point_id").to_pylist())) == ["0000", "0001", "0002", "0003"] and hits.num_rows == 280
     assert peak < 40 * 3000 * 64 * 8 * 2.5  # the pairs' vectors alone, both sides and their product, would take 3 times as much
+
+
+def test_few_pairs_are_scored_exactly(monkeypatch):
+    rng = np.random.default_rng(5)
+    q, p = ((rng.random((n, 64)) < 0.08) + np.eye(n, 64, k=-3) + (np.arange(64) == 9) for n in (300, 3000))
+    scored = []
+    dots = search.pair_dots
+    monkeypatch.setattr(search, "pair_dots", lambda a, b, i, j: scored.append(len(i)) or dots(a, b, i, j))
+    monkeypatch.setattr(search, "SCORE_CELLS", 300 * 20)
+    ids = [f"{i * 7919 % 3000:04d}" for i in range(3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(p.tolist())], ["point_id", "vector"])
+    hits = pa.Table.from_batches(topk_kernel(type("Block", (), {"value": (np.arange(300), q)})(), 7, 64, "point_id", "vector")([batch])).to_pylist()
+    cosines = np.round(q @ p.T / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(p, axis=1)), 6)
+    for i in range(300):
+        want = sorted(zip(-cosines[i], ids))[:7]
+        assert [(h["point_id"], round(h["score"], 6)) for h in hits if h["question_id"] == i] == [(n, -c) for c, n in want]
+    assert sum(scored) < 300 * 7 * 4 + 3300  # ties and the norms included
