@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.hashing import tokens_of
-from lectern.operators.search import DEFAULT_BLOCK_BYTES, HITS_SCHEMA, SCORE_CELLS, _best_per_group, _spark_round6, knn_join, rank_hits
+from lectern.operators.search import DEFAULT_BLOCK_BYTES, HITS_SCHEMA, SCORE_CELLS, BestPoints, knn_join, rank_hits
 from lectern.session import ensure_checkpoint_dir, spread
 
 #: How soon further occurrences of a token stop counting, and how much a text's length does.
@@ -59,32 +59,21 @@ def _kernel(block, k: int, mean_length: float):
     def run(batches):
         qids, *terms = block.value
         nq = len(qids)
-        question, point, score = np.zeros(0, np.int64), np.zeros(0, object), np.zeros(0)
-        worst = np.zeros(nq)  # each question's k-th best score so far
+        held = BestPoints(nq, k)
         step = max(1, SCORE_CELLS // nq)
         for batch in batches:
+            ids = held.enter(batch.column("point_id"))
             for s in range(0, batch.num_rows, step):
-                part = batch.slice(s, step)
-                found = keyword_scores(part.column("tokens"), *terms, nq, mean_length)
-                least = worst
-                if part.num_rows > k:
-                    least = np.maximum(worst, np.partition(found, part.num_rows - k, axis=1)[:, part.num_rows - k])
+                found = keyword_scores(batch.column("tokens").slice(s, step), *terms, nq, mean_length)
+                rows = np.flatnonzero(found.max(axis=1) >= np.maximum(held.worst - 2e-6, np.finfo(float).tiny))
+                found, n = found[rows], found.shape[1]
+                least = held.worst[rows]
+                if n > k and np.isinf(least).any():
+                    least = np.maximum(least, np.partition(found, n - k, axis=1)[:, n - k])
                 qi, pj = np.nonzero((found > 0) & (found >= (least - 2e-6)[:, None]))
-                if not len(qi):
-                    continue
-                ids = np.asarray(part.column("point_id").to_pylist(), dtype=object)
-                question, point, score = np.r_[question, qi], np.r_[point, ids[pj]], np.r_[score, found[qi, pj]]
-                key = _spark_round6(score)
-                keep = _best_per_group(question, key, point, k)
-                question, point, score, key = question[keep], point[keep], score[keep], key[keep]
-                held = np.bincount(question, minlength=nq)
-                full = held >= k
-                worst[full] = key[(np.cumsum(held) - 1)[full]]
-        if len(question):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(qids[question], pa.int64()), pa.array(point.tolist(), pa.string()), pa.array(score, pa.float64())],
-                names=["question_id", "point_id", "score"],
-            )
+                if len(qi):
+                    held.add(rows[qi], ids[s + pj], found[qi, pj])
+        yield from held.hits(qids)
 
     return run
 

@@ -6,6 +6,9 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from lectern.operators import keywords
 
 CHUNKS = ["Graphs of graphs, and trees", "trees", "Trees.", None, "", "...", "a graph has nodes", "nodes nodes nodes and GRAPHS " * 40]
@@ -42,3 +45,17 @@ def test_keyword_search_matches_brute_force(spark, monkeypatch):
         assert sorted((*r[:3], round(r["score"], 6)) for r in got) == _brute_force(k)
     assert keywords.keyword_search(questions, points.limit(0), 2).count() == 0
     assert keywords.keyword_search(questions.limit(0), points, 2).count() == 0
+
+
+def test_only_questions_with_new_points_are_ranked_again(monkeypatch):
+    ranked, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: ranked.append(len(keys[0])) or lexsort(keys))
+    monkeypatch.setattr(keywords, "SCORE_CELLS", 200 * 10)
+    texts = [["all"]] * 10 + [["one"]] * 1000  # made up: 200 questions ask for "all", the first one for "one" as well
+    batch = pa.RecordBatch.from_arrays([pa.array([f"{1010 - i:04d}" for i in range(1010)]), pa.array(texts)], ["point_id", "tokens"])
+    terms = pa.array(["all", "one"]), np.array([0, 200, 201]), np.array([*range(200), 0]), np.array([1.0, 2.0])
+    block = type("Block", (), {"value": (np.arange(200), *terms)})()
+    hits = pa.Table.from_batches(keywords._kernel(block, 5, 1.0)([batch])).to_pylist()
+    assert [h["point_id"] for h in hits if h["question_id"] == 0] == ["0001", "0002", "0003", "0004", "0005"]
+    assert [h["point_id"] for h in hits if h["question_id"] == 199] == ["1001", "1002", "1003", "1004", "1005"]
+    assert sum(ranked) < 200 * 10 + 1000 * 2
