@@ -144,3 +144,19 @@ def test_few_pairs_are_scored_exactly(monkeypatch):
         want = sorted(zip(-cosines[i], ids))[:7]
         assert [(h["point_id"], round(h["score"], 6)) for h in hits if h["question_id"] == i] == [(n, -c) for c, n in want]
     assert sum(scored) < 300 * 7 * 4 + 3300  # ties and the norms included
+
+
+def test_search_takes_little_more_memory_than_the_single_precision_vectors():
+    rng = np.random.default_rng(7)
+    q, p = rng.normal(size=(1000, 384)).astype(np.float32), rng.normal(size=(4000, 384)).astype(np.float32)
+    vectors = pa.ListArray.from_arrays(np.arange(0, p.size + 1, 384, dtype=np.int32), p.ravel())
+    batch = pa.RecordBatch.from_arrays([pa.array([f"{i:04d}" for i in range(4000)]), vectors], ["point_id", "vector"])
+    tracemalloc.start()
+    hits = pa.Table.from_batches(topk_kernel(type("Block", (), {"value": (np.arange(1000), q)})(), 7, 384, "point_id", "vector")([batch])).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    cosines = q.astype(float) @ p.T.astype(float) / np.outer(np.linalg.norm(q.astype(float), axis=1), np.linalg.norm(p.astype(float), axis=1))
+    best = np.argsort(-np.round(cosines, 6), axis=1, kind="stable")[:, :7]
+    assert [int(h["point_id"]) for h in hits] == best.ravel().tolist()
+    assert np.allclose([h["score"] for h in hits], np.take_along_axis(cosines, best, 1).ravel(), rtol=0, atol=1e-14)
+    assert peak < 10 * p.nbytes  # double precision took 15 times the points' vectors
