@@ -47,11 +47,11 @@ def noted(folder) -> Counter:
 @pytest.mark.parametrize("error", [Stopped, ValueError])
 def test_a_stopped_move_changes_nothing_and_goes_on(spark, data_root, tmp_path, monkeypatch, error):
     monkeypatch.setattr(embedding, "TEXTS_PER_COMMIT", 1)
-    name = f"steady-{error.__name__}"  # workers keep one encoder for each name
+    name, failing = (f"{kind}-{error.__name__}" for kind in ("steady", "failing"))  # workers keep one encoder for each name
     root, path, folder = os.path.join(data_root, "odd"), new_output_dir(spark, "test_vectors"), str(tmp_path)
     version = current_output(spark, "reencoded", root)
     with pytest.raises(Exception, match="made-up failure|Stopped|Job aborted|TASK_WRITE_FAILED|could not be embedded"):
-        vectors.reencode_collection(spark, root, Recorder("failing", folder, 25, error), path)
+        vectors.reencode_collection(spark, root, Recorder(failing, folder, 25, error), path)
     assert current_output(spark, "reencoded", root) == version
     saved = {r["key"] for r in spark.read.parquet(path).collect()}
     assert saved
